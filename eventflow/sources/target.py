@@ -62,7 +62,6 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """
     if table_exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/data")
     spark.createDataFrame([(_ddl(schema),)], "ddl string").coalesce(1) \
         .write.mode("errorifexists").text(f"{path.rstrip('/')}/_table")
     return True
@@ -77,11 +76,22 @@ def describe(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/data")
+    """All rows, with the ``load`` and ``batch_id`` of the write that added them."""
+    schema = table_schema(spark, path)
+    data = f"{path.rstrip('/')}/data"
+    if not path_exists(spark, data):
+        return spark.createDataFrame([], schema).withColumn("load", F.lit(None).cast("string")) \
+            .withColumn("batch_id", F.lit(None).cast("int"))
+    return spark.read.parquet(data)
+
+
+def batch_path(path: str, load: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/data/load={load}/batch_id={batch_id}"
 
 
-def append_rows(path: str, rows: DataFrame) -> None:
-    rows.write.mode("append").parquet(f"{path.rstrip('/')}/data")
+def write_batch_rows(path: str, load: str, batch_id: int, rows: DataFrame) -> None:
+    """Write one batch of a load; a replayed batch overwrites its own folder."""
+    rows.write.mode("overwrite").parquet(batch_path(path, load, batch_id))
 
 
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict | None = None,
