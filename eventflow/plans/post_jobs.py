@@ -103,3 +103,32 @@ def post_deletes_apply(spark: SparkSession, lines: DataFrame, store_dir: str) ->
 
 def post_deletes_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post_deletes_apply(spark, _lines(spark, tables_dir), new_run_dir(spark, "posts-current"))
+
+
+def post_reply_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventflow.plans.graphs import reply_threads
+    return reply_threads(deduped(spark, tables_dir))
+
+
+def hashtag_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventflow.plans.graphs import hashtag_components
+    return hashtag_components(deduped(spark, tables_dir))
+
+
+def mention_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventflow.plans.graphs import mention_rank
+    return mention_rank(deduped(spark, tables_dir))
+
+
+def post_lang_identify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label posts without a language; the model and accuracy report are saved."""
+    from eventflow.plans import langid
+    out = new_run_dir(spark, "langid")
+    p = deduped(spark, tables_dir).persist()
+    model, report = langid.train(p)
+    model.write().overwrite().save(f"{out}/model")
+    report.write.mode("overwrite").parquet(f"{out}/accuracy")
+    preds = langid.predict(model, p)
+    preds.write.mode("overwrite").parquet(f"{out}/predictions")
+    p.unpersist()
+    return spark.read.parquet(f"{out}/predictions")
