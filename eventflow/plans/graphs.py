@@ -182,7 +182,13 @@ def mention_graph(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
-    """node, rank; ranks sum to 1."""
+    """node, rank; ranks sum to 1.
+
+    Each iteration checkpoints the new ranks (the rank table is read twice
+    per iteration, so without cutting the lineage the plan would double in
+    size every round) and runs one aggregate over the checkpointed table that
+    yields both the change and the dangling mass for the next iteration.
+    """
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -192,8 +198,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     ranks = _cp(nodes.join(has_out, "node", "left")
                      .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                              F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")).collect()[0]["d"] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")).collect()[0]["d"] or 0.0
         incoming = (links.join(ranks.select(F.col("node").alias("a"), "rank"), "a")
                          .groupBy("b").agg(F.sum(F.col("rank") * F.col("share")).alias("inc")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -201,9 +207,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                     .select("node", "has_out", "rank",
                             (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("next")))
         new = _cp(new)
-        change = new.agg(F.sum(F.abs(F.col("next") - F.col("rank"))).alias("c")).collect()[0]["c"]
+        stats = new.agg(F.sum(F.abs(F.col("next") - F.col("rank"))).alias("c"),
+                        F.sum(F.when(~F.col("has_out"), F.col("next"))).alias("d")).collect()[0]
         ranks = new.select("node", "has_out", F.col("next").alias("rank"))
-        if change < tol:
+        dangling = stats["d"] or 0.0
+        if stats["c"] < tol:
             break
     return ranks.select("node", "rank")
 
