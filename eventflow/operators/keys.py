@@ -20,8 +20,10 @@ from eventflow.session import shuffle_partitions, work_dir
 
 
 def dense_number(df: DataFrame, order: list[str], group: list[str] | None = None,
-                 alias: str = "n", num_partitions: int | None = None) -> DataFrame:
-    """Add ``alias``: 1, 2, 3, ... within each ``group``, following ``order``.
+                 alias: str = "n", num_partitions: int | None = None,
+                 descending: bool = False) -> DataFrame:
+    """Add ``alias``: 1, 2, 3, ... within each ``group``, following ``order``
+    (ascending, nulls first; or descending, nulls last).
 
     ``order`` (with ``group``) must identify rows uniquely for the result to be
     deterministic.
@@ -30,9 +32,9 @@ def dense_number(df: DataFrame, order: list[str], group: list[str] | None = None
     spark = df.sparkSession
     work_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    keys = group + order
-    ranged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-                .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys]))
+    sort = [F.col(k).asc_nulls_first() for k in group] + [
+        F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_first() for k in order]
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
     tagged = ranged.withColumn("_task", pid).withColumn("_local", local).checkpoint(eager=True)

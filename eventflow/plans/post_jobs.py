@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.columns import bucket_start
 from eventflow.plans import posts
 from eventflow.plans.sketches import approx_distinct
-from eventflow.session import new_run_dir
+from eventflow.session import new_run_dir, spread
 from eventflow.sources.tables import read_table
 
 DEFAULT_PHRASES = ["data science"]
@@ -16,7 +16,7 @@ DEFAULT_LANGS = ["en"]
 
 
 def _lines(spark, tables_dir):
-    return read_table(spark, tables_dir, "post_lines")
+    return spread(read_table(spark, tables_dir, "post_lines"))
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,10 +30,11 @@ def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_parse_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed posts; delete notices and rejected lines are written beside them."""
     out_dir = out_dir or new_run_dir(spark, "post-parse")
-    classified = posts.classify(_lines(spark, tables_dir))
+    classified = posts.classify(_lines(spark, tables_dir)).persist()
     posts.deletes_of(classified).write.mode("overwrite").parquet(f"{out_dir}/deletes")
     posts.rejects_of(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     posts.posts_of(classified).write.mode("overwrite").parquet(f"{out_dir}/posts")
+    classified.unpersist()
     return spark.read.parquet(f"{out_dir}/posts").select(*posts.POST_COLUMNS)
 
 
@@ -132,3 +133,8 @@ def post_lang_identify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     p.unpersist()
     return spark.read.parquet(f"{out}/predictions")
+
+
+def text_to_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed post line as UTF-8 message bytes."""
+    return _lines(spark, tables_dir).select("file", "line_no", F.encode("line", "UTF-8").alias("value"))

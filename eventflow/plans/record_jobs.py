@@ -9,7 +9,7 @@ from eventflow.operators.reports import group_count
 from eventflow.plans import records
 from eventflow.plans.registry import (collect_registry, latest_schema, schema_for_topic,
                                       schema_version_diff)
-from eventflow.session import new_run_dir
+from eventflow.session import new_run_dir, spread
 from eventflow.sources import target
 from eventflow.sources.tables import read_table
 from eventflow.sources.topics import for_topic
@@ -85,7 +85,7 @@ def repair_padded_frames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = read_table(spark, tables_dir, "color_records")
+    rows = spread(read_table(spark, tables_dir, "color_records"))
     return records.encode_rows(rows, keep=["record_id"])
 
 
@@ -105,7 +105,7 @@ def record_publish(spark: SparkSession, rows: DataFrame, registry: DataFrame, to
 
 def record_publish_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix") -> DataFrame:
     out = new_run_dir(spark, "record-publish")
-    rows = read_table(spark, tables_dir, "color_records")
+    rows = spread(read_table(spark, tables_dir, "color_records"))
     published = record_publish(spark, rows, _registry(spark, tables_dir), topic,
                                f"{out}/topic", f"{out}/rejects")
     return published.select("record_id", "topic", "value")
@@ -113,7 +113,7 @@ def record_publish_job(spark: SparkSession, tables_dir: str, topic: str = "avrof
 
 def record_roundtrip_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix") -> DataFrame:
     registry = _registry(spark, tables_dir)
-    rows = read_table(spark, tables_dir, "color_records").drop("updated_at")
+    rows = spread(read_table(spark, tables_dir, "color_records").drop("updated_at"))
     good, _, _ = records.publishable(rows, registry, topic)
     decoded = records.decode_published(good.select("record_id", "value"), registry,
                                        keep=["record_id"],
@@ -142,3 +142,32 @@ def surrogate_key_job(spark: SparkSession, tables_dir: str, topic: str = "avrofi
 def load_reconcile_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix") -> DataFrame:
     valid = topic_rows(spark, tables_dir).where(F.col("topic") == F.lit(topic))
     return records.load_reconcile(valid, read_table(spark, tables_dir, "loaded_colors"))
+
+
+def frame_messages_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix") -> DataFrame:
+    """Colour rows encoded under the topic's newest schema and stamped with its id."""
+    rows = spread(read_table(spark, tables_dir, "color_records"))
+    good, _, schema = records.publishable(rows, _registry(spark, tables_dir), topic)
+    return good.select("record_id", F.lit(schema.id).cast("bigint").alias("schema_id"), "value")
+
+
+def decode_topic_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix") -> DataFrame:
+    """Valid messages of one record topic as typed rows."""
+    fields = ["testing", "favorite_number", "favorite_color"]
+    decoded = records.decode_messages(for_topic(_messages(spark, tables_dir), topic),
+                                      _registry(spark, tables_dir), "standard", fields=fields)
+    return records.topic_table(decoded, fields)
+
+
+def flatten_record_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix") -> DataFrame:
+    """Decoded records spread over the target's columns, matched by name."""
+    rows = decode_topic_job(spark, tables_dir, topic)
+    return rows.select("topic", "partition", "offset", "testing", "favorite_color", "favorite_number")
+
+
+def first_non_null_job(spark: SparkSession, tables_dir: str, fallback: str | None = None) -> DataFrame:
+    """Colour of each decoded record, or ``fallback`` when it is null."""
+    rows = decode_topic_job(spark, tables_dir)
+    fave = F.coalesce(F.col("favorite_color"), F.lit(fallback)) if fallback is not None \
+        else F.coalesce(F.col("favorite_color"))
+    return rows.select("partition", "offset", fave.alias("favorite_color"))

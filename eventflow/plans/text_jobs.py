@@ -47,6 +47,29 @@ def top_values_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     return reports.top_values(token_counts_job(spark, tables_dir), n)
 
 
+def sort_desc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tokens in descending byte order, with their 1-based position.
+
+    The position comes from a range-partitioned sort, not a single-task window.
+    """
+    from eventflow.operators.keys import dense_number
+    tokens = token_counts_job(spark, tables_dir).select(text.TOKEN)
+    return dense_number(tokens, [text.TOKEN], alias="position", descending=True) \
+        .select(F.col("position").cast("int").alias("position"), text.TOKEN)
+
+
+def upper_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts with the token upper-cased as ``fave``; 'red' and 'Red' stay apart."""
+    return token_counts_job(spark, tables_dir).select(
+        text.TOKEN, F.upper(text.TOKEN).alias("fave"), text.COUNT)
+
+
+def batch_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total of the count table through SQL over a temporary view."""
+    return reports.batch_sql(token_counts_job(spark, tables_dir),
+                             "SELECT SUM(num) AS total FROM count")
+
+
 def interval_counts_job(spark: SparkSession, tables_dir: str, width_seconds: float = 10.0) -> DataFrame:
     return text.window_token_counts(_lines(spark, tables_dir), width_seconds)
 

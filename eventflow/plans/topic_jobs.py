@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import health
+from eventflow.session import new_run_dir
 from eventflow.sources import topics
 from eventflow.sources.tables import read_table
 
@@ -44,6 +45,20 @@ def sample_messages_job(spark: SparkSession, tables_dir: str, fraction: float =
     return health.sample_messages(read_table(spark, tables_dir, "line_messages"), fraction, seed)
 
 
+def dedupe_messages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the record topic with every coordinate once, into a new folder
+    partitioned by topic."""
+    out_dir = out_dir or new_run_dir(spark, "deduped-topic")
+    health.dedupe_messages(read_table(spark, tables_dir, "record_messages")) \
+        .write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*topics.MESSAGE_COLUMNS)
+
+
+def message_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value of every distinct message of the text topic; the key is dropped."""
+    return topics.distinct_messages(read_table(spark, tables_dir, "line_messages")).select("value")
+
+
 def message_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.message_text(read_table(spark, tables_dir, "line_messages"))
 

@@ -90,3 +90,18 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     sc.addPyFile(out)
     sc._eventflow_shipped = True
+
+
+def spread(df):
+    """Spread a batch input that arrives in fewer partitions than the cores.
+
+    Inputs of many files already have file-split parallelism and are left
+    alone; a single small file (one row group) would otherwise put per-row
+    work such as JSON parsing or encoding into one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -139,3 +139,34 @@ def topic_publish_job(spark: SparkSession, tables_dir: str, partitions: int = 10
                         F.lit("sparktest").alias("topic"))
     placed = append_to_topic(spark, rows, f"{out}/topic", ["file", "line_no"], partitions, existing)
     return placed.select("file", "line_no", "partition", "offset", "value")
+
+
+def topic_stream_job(spark: SparkSession, tables_dir: str, topic: str = "sparktest") -> DataFrame:
+    """Subscribe to the text topic as a stream; every message passes once."""
+    out = new_run_dir(spark, "topic-stream")
+    stream = stream_table(spark, tables_dir, "line_messages").where(F.col("topic") == F.lit(topic))
+    relay.pass_through(stream, f"{out}/out", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/out").select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
+def line_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the text topic's valid values to text files and read the lines back."""
+    out = new_run_dir(spark, "line-sink")
+    relay.text_sink(stream_table(spark, tables_dir, "line_messages"), f"{out}/lines", f"{out}/checkpoint")
+    return spark.read.text(f"{out}/lines")
+
+
+def json_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay lines wrapped in the connector envelope and unwrapped again."""
+    from eventflow.sources.tables import read_table
+    lines = read_table(spark, tables_dir, "relay_lines")
+    wrapped = lines.select("file", "line_no", "line", relay.envelope(F.col("line")).alias("value"))
+    return relay.unwrap_envelopes(wrapped).select(
+        "file", "line_no", "value", F.col("line").alias("payload"), "reason")
+
+
+def batch_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-five report each micro-batch of the token report wrote."""
+    out = _token_report_run(spark, tables_dir)
+    return spark.read.parquet(f"{out}/top_faves").select("batch_id", "batch_start", "position", "fave")
