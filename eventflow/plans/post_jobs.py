@@ -138,3 +138,9 @@ def post_lang_identify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_to_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed post line as UTF-8 message bytes."""
     return _lines(spark, tables_dir).select("file", "line_no", F.encode("line", "UTF-8").alias("value"))
+
+
+# Reference SQL (DuckDB): post lines as message bytes.
+TEXT_TO_BYTES_SQL = """
+SELECT file, line_no, encode(line) AS value FROM post_lines
+"""

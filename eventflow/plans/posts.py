@@ -199,7 +199,8 @@ def author_activity(posts: DataFrame) -> DataFrame:
     per = authored.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count("reply_to_id").alias("replies"),
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
-    total = authored.agg(F.count(F.lit(1)).alias("_all")).withColumn("_k", F.lit(0))
+    # The total comes from the per-author table, so the posts are read once.
+    total = per.agg(F.sum("posts").alias("_all")).withColumn("_k", F.lit(0))
     return (per.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
                .select("user_id", "posts", "replies", "first_at", "last_at",
                        (F.col("posts") / F.col("_all")).alias("share")))

@@ -25,9 +25,10 @@ def _registry(spark, tables_dir):
     return read_table(spark, tables_dir, "schema_versions")
 
 
-def decoded_all(spark: SparkSession, tables_dir: str, framing: str = "standard") -> DataFrame:
+def decoded_all(spark: SparkSession, tables_dir: str, framing: str = "standard",
+                keep_value: bool = False) -> DataFrame:
     return records.decode_messages(_messages(spark, tables_dir), _registry(spark, tables_dir),
-                                   framing, fields=TOPIC_TABLE_FIELDS)
+                                   framing, fields=TOPIC_TABLE_FIELDS, keep_value=keep_value)
 
 
 def latest_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def record_reject_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avro_topic_to_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every record topic into one table; rejects are written beside it."""
-    decoded = decoded_all(spark, tables_dir).persist()
+    decoded = decoded_all(spark, tables_dir, keep_value=True).persist()
     out_dir = out_dir or new_run_dir(spark, "topic-table")
     records.rejects(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     records.topic_table(decoded, TOPIC_TABLE_FIELDS).write.mode("overwrite") \
@@ -155,7 +156,8 @@ def decode_topic_job(spark: SparkSession, tables_dir: str, topic: str = "avrofix
     """Valid messages of one record topic as typed rows."""
     fields = ["testing", "favorite_number", "favorite_color"]
     decoded = records.decode_messages(for_topic(_messages(spark, tables_dir), topic),
-                                      _registry(spark, tables_dir), "standard", fields=fields)
+                                      _registry(spark, tables_dir), "standard", fields=fields,
+                                      keep_value=False)
     return records.topic_table(decoded, fields)
 
 
@@ -171,3 +173,32 @@ def first_non_null_job(spark: SparkSession, tables_dir: str, fallback: str | Non
     fave = F.coalesce(F.col("favorite_color"), F.lit(fallback)) if fallback is not None \
         else F.coalesce(F.col("favorite_color"))
     return rows.select("partition", "offset", fave.alias("favorite_color"))
+
+
+# Reference SQL (DuckDB) for the jobs whose result SQL can state.
+
+UNFRAME_MESSAGES_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 1, 2))::INTEGER END AS magic,
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
+       CASE WHEN octet_length(value) >= 5 THEN unhex(substr(hex(value), 11)) END AS body,
+       CASE WHEN octet_length(value) < 5 THEN 'short_header'
+            WHEN substr(hex(value), 1, 2) <> '00' THEN 'bad_magic' END AS error
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM record_messages)
+"""
+
+RECORD_VERSION_MIX_SQL = """
+SELECT topic, date_trunc('hour', "timestamp"::TIMESTAMP) AS hour,
+       CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+            THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
+       count(*) AS messages
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM record_messages)
+GROUP BY ALL
+"""
+
+SURROGATE_KEY_SQL = """
+SELECT "partition", "offset",
+       (SELECT coalesce(max(id), 0) FROM loaded_colors)
+         + row_number() OVER (ORDER BY "partition", "offset") AS id
+FROM (SELECT DISTINCT "partition", "offset" FROM record_messages WHERE topic = 'avrofix')
+"""

@@ -113,11 +113,13 @@ def _arrow_type(dt: T.DataType):
 
 def decode_messages(messages: DataFrame, registry: DataFrame, framing: str = "standard",
                     fields: list[str] | None = None, schemas=None,
-                    default_schema_id: int | None = None) -> DataFrame:
+                    default_schema_id: int | None = None, keep_value: bool = True) -> DataFrame:
     """Distinct messages with schema_id, decoded fields and reason.
 
     ``fields`` selects output fields by name (default: the union over the
     registry).  With framing 'none', ``default_schema_id`` names the schema.
+    Without ``keep_value`` the raw value is not carried through the decoder
+    (only its body is), for jobs that need no reject table.
     """
     schemas = schemas if schemas is not None else collect_registry(registry)
     union = field_union(schemas)
@@ -128,8 +130,9 @@ def decode_messages(messages: DataFrame, registry: DataFrame, framing: str = "st
     sid = parts["schema_id"]
     if framing == "none":
         sid = F.lit(default_schema_id).cast("bigint")
+    raw = ["value"] if keep_value else []
     framed = distinct_messages(messages).select(
-        "topic", "partition", "offset", "timestamp", "value",
+        "topic", "partition", "offset", "timestamp", *raw,
         sid.alias("schema_id"), parts["body"].alias("body"), parts["error"].alias("error"))
     return decode_bodies(framed, schemas, union)
 
@@ -201,6 +204,7 @@ def repair_padded_frames(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Re-frame messages valid only under the padded header into the standard header."""
     schemas = collect_registry(registry)
     std = decode_messages(messages, registry, "standard", fields=[], schemas=schemas)
+    # ``value`` is kept: the repaired value is built from it.
     padded_parts = unframe("value", "padded")
     bad = std.where(F.col("reason") != "ok").select(
         "topic", "partition", "offset", "timestamp", "value",

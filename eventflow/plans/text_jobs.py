@@ -156,8 +156,24 @@ SELECT date_trunc('hour', "timestamp"::TIMESTAMP) AS hour, count(*) AS messages,
        CAST(min(octet_length(value)) AS INTEGER) AS min_bytes,
        CAST(max(octet_length(value)) AS INTEGER) AS max_bytes,
        avg(octet_length(value)) AS mean_bytes,
-       avg(CASE WHEN try(decode(value)) IS NOT NULL
-                THEN len(string_split(decode(value), ' ')) END) AS mean_tokens
+       avg(len(string_split(try(decode(value)), ' '))) AS mean_tokens
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM line_messages)
 GROUP BY 1
 """
+
+SLIDING_TOKEN_COUNTS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, tok AS favorite_color,
+       count(*) AS num
+FROM (SELECT time_bucket(INTERVAL 10 SECOND, "timestamp"::TIMESTAMP) - i * INTERVAL 10 SECOND
+             AS window_start, tok
+      FROM (SELECT "timestamp", unnest(string_split(text, ' ')) AS tok
+            FROM ({DISTINCT_VALID_TEXT_SQL})), range(0, 6) r(i))
+GROUP BY ALL
+"""
+
+SORT_DESC_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY favorite_color DESC) AS INTEGER) AS position, favorite_color
+FROM ({TOKEN_COUNTS_SQL})
+"""
+
+BATCH_SQL_SQL = GLOBAL_SUM_SQL

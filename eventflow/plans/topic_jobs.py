@@ -124,3 +124,20 @@ TOPIC_SCAN_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset") *
 FROM line_messages WHERE topic = 'sparktest'
 """
+
+MESSAGE_TEXT_SQL = """
+SELECT topic, "partition", "offset", try(decode(key)) AS key_text,
+       try(decode(value)) AS value_text, try(decode(value)) IS NOT NULL AS valid
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM line_messages)
+"""
+
+MESSAGE_VALUES_SQL = """
+SELECT value FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM line_messages)
+"""
+
+DEDUPE_MESSAGES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM record_messages
+ORDER BY topic, "partition", "offset", value, "timestamp"
+"""

@@ -14,6 +14,7 @@ from eventflow.operators import reports
 from eventflow.operators.text import COUNT, TOKEN
 from eventflow.session import new_run_dir
 from eventflow.sources.tables import stream_table, table_path
+from eventflow.plans import text_jobs
 from eventflow.streaming import relay, token_report as tr
 
 
@@ -170,3 +171,62 @@ def batch_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-five report each micro-batch of the token report wrote."""
     out = _token_report_run(spark, tables_dir)
     return spark.read.parquet(f"{out}/top_faves").select("batch_id", "batch_start", "position", "fave")
+
+
+# Reference SQL (DuckDB) for what the streams write once all input is used.
+
+DISTINCT_VALID_TEXT_SQL = text_jobs.DISTINCT_VALID_TEXT_SQL
+
+TOKEN_REPORT_SQL = f"""
+SELECT time_bucket(INTERVAL 10 SECOND, "timestamp"::TIMESTAMP) AS batch_start,
+       tok AS favorite_color, count(*) AS num
+FROM (SELECT "timestamp", unnest(string_split(text, ' ')) AS tok FROM ({DISTINCT_VALID_TEXT_SQL}))
+GROUP BY ALL
+"""
+
+TOKEN_REPORT_TOTALS_SQL = f"""
+SELECT batch_start, CAST(sum(num) AS BIGINT) AS total FROM ({TOKEN_REPORT_SQL}) GROUP BY batch_start
+"""
+
+BATCH_PREVIEW_SQL = f"""
+SELECT batch_start, position, favorite_color, num
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY batch_start
+                                        ORDER BY num DESC, favorite_color ASC) AS INTEGER) AS position
+      FROM ({TOKEN_REPORT_SQL}))
+WHERE position <= 10
+"""
+
+CUMULATIVE_TOKEN_COUNTS_SQL = f"""
+SELECT batch_start, favorite_color, num,
+       CAST(sum(num) OVER (PARTITION BY favorite_color ORDER BY batch_start
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running
+FROM ({TOKEN_REPORT_SQL})
+"""
+
+ISOLATE_ERRORS_SQL = """
+SELECT "partition", "offset", try(decode(value)) IS NOT NULL AS good,
+       CASE WHEN try(decode(value)) IS NULL THEN 'invalid_utf8' END AS reason
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM line_messages
+      WHERE topic = 'sparktest')
+"""
+
+RESUME_STREAM_SQL = text_jobs.TOKEN_COUNTS_SQL
+
+STREAM_DEDUPE_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+FROM record_messages
+"""
+
+TOPIC_DRAIN_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+FROM line_messages WHERE topic = 'sparktest'
+"""
+
+TOPIC_STREAM_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") *
+FROM line_messages WHERE topic = 'sparktest'
+"""
+
+LINE_SOURCE_SQL = """
+SELECT file, line_no, encode(line) AS value FROM relay_lines
+"""
