@@ -180,42 +180,92 @@ def mention_graph(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
+NODES_PER_BUCKET = 1_000_000
+
+
+def _bucketed(df: DataFrame, key: str, buckets: int, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``key`` under ``folder`` and read it back.
+
+    Joins between tables bucketed on their join keys with the same bucket
+    count need no shuffle, and the written table cuts the lineage.
+    """
+    spark = df.sparkSession
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+       .option("path", f"{folder}/{name}").saveAsTable(name))
+    return spark.table(name)
+
+
+# Edge count from which the edge table is kept bucketed across iterations.
+BUCKETED_MIN_EDGES = 50_000_000
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 500,
+             co_partition: bool | None = None) -> DataFrame:
     """node, rank; ranks sum to 1.
 
-    Each iteration checkpoints the new ranks (the rank table is read twice
-    per iteration, so without cutting the lineage the plan would double in
-    size every round) and runs one aggregate over the checkpointed table that
-    yields both the change and the dangling mass for the next iteration.
+    With ``co_partition`` (by default when the graph has at least
+    ``BUCKETED_MIN_EDGES`` edges) the weighted edge table is written once,
+    bucketed by source node, and every iteration writes the new ranks
+    bucketed by node with the same bucket count: the join of edges with
+    ranks then moves no edge data, and only per-target partial sums are
+    shuffled.  Smaller graphs checkpoint the ranks instead, which costs less
+    per iteration.  Either way the written table cuts the lineage, and one
+    aggregate per iteration yields both the change and the dangling mass for
+    the next iteration.
     """
+    import uuid
+
+    from eventflow.session import new_run_dir, shuffle_partitions
+
+    spark = nodes.sparkSession
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("a").agg(F.sum("w").alias("ow"))
-    links = _cp(edges.join(out_w, "a").select("a", "b", (F.col("w") / F.col("ow")).alias("share")))
+    weighted = _cp(edges.join(out_w, "a").select("a", "b", (F.col("w") / F.col("ow")).alias("share")))
+    if co_partition is None:
+        co_partition = weighted.count() >= BUCKETED_MIN_EDGES
+    # About one bucket per million nodes, at most the shuffle partitions.
+    buckets = max(1, min(shuffle_partitions(spark), n // NODES_PER_BUCKET + 1))
+    folder = new_run_dir(spark, "pagerank")
+    tag = uuid.uuid4().hex[:10]
+    tables: list[str] = []
+
+    def keep(df: DataFrame, key: str, name: str) -> DataFrame:
+        if not co_partition:
+            return _cp(df)
+        tables.append(f"pagerank_{name}_{tag}")
+        return _bucketed(df, key, buckets, folder, tables[-1])
+
+    links = keep(weighted, "a", "links")
     has_out = out_w.select(F.col("a").alias("node"), F.lit(True).alias("has_out"))
-    ranks = _cp(nodes.join(has_out, "node", "left")
-                     .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                             F.lit(1.0 / n).alias("rank")))
+    ranks = keep(nodes.join(has_out, "node", "left")
+                      .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                              F.lit(1.0 / n).alias("rank")), "node", "ranks_0")
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")).collect()[0]["d"] or 0.0
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         incoming = (links.join(ranks.select(F.col("node").alias("a"), "rank"), "a")
                          .groupBy("b").agg(F.sum(F.col("rank") * F.col("share")).alias("inc")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (ranks.join(incoming.withColumnRenamed("b", "node"), "node", "left")
                     .select("node", "has_out", "rank",
                             (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("next")))
-        new = _cp(new)
+        new = keep(new, "node", f"ranks_{i}")
         stats = new.agg(F.sum(F.abs(F.col("next") - F.col("rank"))).alias("c"),
                         F.sum(F.when(~F.col("has_out"), F.col("next"))).alias("d")).collect()[0]
         ranks = new.select("node", "has_out", F.col("next").alias("rank"))
         dangling = stats["d"] or 0.0
         if stats["c"] < tol:
             break
-    return ranks.select("node", "rank")
+    result = _cp(ranks.select("node", "rank"))
+    for t in tables:
+        # Only the catalog entries go; the files stay in this run's folder.
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    return result
 
 
-def mention_rank(posts: DataFrame) -> DataFrame:
+def mention_rank(posts: DataFrame, co_partition: bool | None = None) -> DataFrame:
     nodes, edges = mention_graph(posts)
-    return pagerank(nodes, edges).select(F.col("node").alias("user_id"), "rank")
+    return pagerank(nodes, edges, co_partition=co_partition).select(
+        F.col("node").alias("user_id"), "rank")

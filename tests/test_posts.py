@@ -142,9 +142,10 @@ def test_hashtag_components_match_union_find(deduped):
     assert got == want
 
 
-def test_mention_rank_matches_power_iteration(deduped):
+@pytest.mark.parametrize("co_partition", [False, True])
+def test_mention_rank_matches_power_iteration(deduped, co_partition):
     import numpy as np
-    got = {r["user_id"]: r["rank"] for r in graphs.mention_rank(deduped).collect()}
+    got = {r["user_id"]: r["rank"] for r in graphs.mention_rank(deduped, co_partition).collect()}
     rows = deduped.select("post_id", "user_id", "reply_to_id", "mention_ids").collect()
     author = {r["post_id"]: r["user_id"] for r in rows}
     nodes, w = set(), defaultdict(float)
