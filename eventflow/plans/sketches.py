@@ -33,7 +33,10 @@ def distinct_tokens_per_hour(messages: DataFrame) -> DataFrame:
     # Partial aggregation per (hour, token) first shrinks the input to distinct
     # tokens per task before the sketches are built.
     per = tokens.groupBy("hour", text.TOKEN).agg(F.lit(1).alias("one"))
-    return per.groupBy("hour").agg(approx_distinct(F.col(text.TOKEN)).cast("bigint").alias("distinct_tokens"))
+    # The sketch skips empty strings; a fixed prefix keeps every token,
+    # including the empty one, distinct and non-empty.
+    keyed = F.concat(F.lit("t"), F.col(text.TOKEN))
+    return per.groupBy("hour").agg(approx_distinct(keyed).cast("bigint").alias("distinct_tokens"))
 
 
 def heavy_hitters(tokens: DataFrame, share: float = 0.01) -> DataFrame:

@@ -97,3 +97,43 @@ def test_envelope_unwrap(spark):
     env = spark.createDataFrame([("q\"\\\n",)], "line string").select(relay.envelope(F.col("line")).alias("value"))
     back = relay.unwrap_envelopes(env).first()
     assert back["line"] == "q\"\\\n"
+
+
+def test_drain_second_run_returns_nothing(spark, small):
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    path = f"{small}/line_messages.parquet"
+    first = relay.drain(spark, path, "sparktest", f"{run}/out", f"{run}/ck")
+    distinct = read_table(spark, small, "line_messages").where("topic = 'sparktest'") \
+        .select("partition", "offset").distinct().count()
+    assert first.count() == distinct
+    second = relay.drain(spark, path, "sparktest", f"{run}/out", f"{run}/ck")
+    assert second.count() == 0
+    progress = spark.read.parquet(f"{run}/out/progress").groupBy("partition").agg(F.max("last_offset"))
+    assert progress.count() == first.select("partition").distinct().count()
+
+
+def test_post_capture_over_landed_files_and_restart(spark, small):
+    from eventflow.plans import posts
+    lines = read_table(spark, small, "post_lines")
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    files = [r[0] for r in lines.select("file").distinct().orderBy("file").collect()]
+    half = files[: len(files) // 2]
+    lines.where(F.col("file").isin(half)).write.parquet(f"{run}/land/a")
+    schema = lines.schema
+    out, ck = f"{run}/out", f"{run}/ck"
+    src = f"{run}/land"
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1") \
+            .option("recursiveFileLookup", "true").parquet(src)
+    relay.post_capture(spark, stream(), ["data science"], ["en"], "captured", out, ck)
+    lines.where(~F.col("file").isin(half)).write.parquet(f"{run}/land/b")
+    got = relay.post_capture(spark, stream(), ["data science"], ["en"], "captured", out, ck)
+    kept, _ = posts.capture(lines, ["data science"], ["en"])
+    want = {(r["file"], r["line_no"]) for r in kept.collect()}
+    rows = [(r["file"], r["line_no"]) for r in got.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == want
+    topic = spark.read.parquet(f"{out}/topic")
+    assert topic.count() == len(want)
+    assert topic.select("partition", "offset").distinct().count() == len(want)
+    assert topic.where(F.col("key").isNotNull()).count() == 0
