@@ -146,3 +146,22 @@ def test_post_reports_match_python(spark, data_root, which):
     # Deletions applied.
     remaining = {r["post_id"] for r in post_jobs.post_deletes_apply_job(spark, folder).collect()}
     assert remaining == set(best) - deleted
+
+
+def test_post_stream_counts_match_python(spark, small):
+    from collections import defaultdict
+
+    from eventflow.streaming import jobs as stream_jobs
+    seen, deleted = defaultdict(set), set()
+    for r in read_table(spark, small, "post_lines").collect():
+        kind, obj = _expected(r["line"])
+        if kind == "post":
+            lang = obj.get("lang") if isinstance(obj.get("lang"), str) else None
+            seen[lang].add(obj["id"])
+        elif kind == "delete":
+            sid = ((json.loads(r["line"]).get("delete") or {}).get("status") or {}).get("id")
+            if isinstance(sid, int):
+                deleted.add(sid)
+    want = {lang: (len(ids), len(ids & deleted)) for lang, ids in seen.items()}
+    got = {r["lang"]: (r["posts"], r["deleted"]) for r in stream_jobs.post_stream_counts_job(spark, small).collect()}
+    assert got == want
