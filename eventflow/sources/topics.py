@@ -36,15 +36,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
     Copies written by an at-least-once sink are equal rows, so any one copy
     stands for the message.  The shuffle is hash-partitioned on all three
-    coordinates, so a busy topic partition is still spread over many tasks.
-    In batch plans the partition count is fixed to the session's shuffle
-    partitions (the deduplication reuses that partitioning, so it adds no
-    exchange): the per-message work that follows, such as decoding, then
-    keeps its parallelism instead of being coalesced into a few tasks.
+    coordinates, so a busy topic partition is still spread over many tasks,
+    and AQE sizes the partitions.  A small batch input (fewer partitions than
+    cores) is instead hash-partitioned into one partition per core, which
+    the deduplication reuses: the per-message work that follows, such as
+    decoding, then keeps its parallelism instead of being coalesced into one
+    task.
     """
     if not messages.isStreaming:
-        n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        messages = messages.repartition(n, *COORDINATES)
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        if messages.rdd.getNumPartitions() < cores:
+            messages = messages.repartition(cores, *COORDINATES)
     return messages.dropDuplicates(COORDINATES)
 
 
