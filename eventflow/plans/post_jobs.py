@@ -86,20 +86,53 @@ def apply_deletes(current: DataFrame, notices: DataFrame) -> DataFrame:
     return current.join(named, "post_id", "left_anti")
 
 
-def post_deletes_apply(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Merge the capture's deletions into the stored post table.
+def _latest_version(spark: SparkSession, folder: str) -> int | None:
+    """Highest ``v=<k>`` sub-folder of ``folder`` (a metadata listing on the driver)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+                if st.isDirectory() and st.getPath().getName().startswith("v=")]
+    return max(versions) if versions else None
+
+
+CURRENT_COLUMNS = ["post_id", "created_at", "user_id", "lang", "text"]
 
-    The current table and the table of applied notices are written under
-    ``store_dir``; applying the same notices again leaves the table as it is.
+
+def post_deletes_apply(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Merge a capture's posts and deletions into the stored current post table.
+
+    The store keeps the current table as versions ``posts/v=<k>`` and every
+    notice ever applied in ``applied_notices``.  A run unions the newest
+    version with the capture's deduplicated posts (stored rows win), adds
+    the capture's notices to the applied ones, removes every post any
+    applied notice names, and writes the next version.  Notices may come
+    before or after their post; applying the same capture again changes
+    nothing.
     """
     classified = posts.classify(lines)
-    current = posts.dedupe_posts(posts.posts_of(classified)).select(
-        "post_id", "created_at", "user_id", "lang", "text")
-    notices = posts.deletes_of(classified).select("post_id", "user_id", "notice_time").distinct()
-    remaining = apply_deletes(current, notices)
-    remaining.write.mode("overwrite").parquet(f"{store_dir}/posts")
-    notices.write.mode("overwrite").parquet(f"{store_dir}/applied_notices")
-    return spark.read.parquet(f"{store_dir}/posts")
+    incoming = posts.dedupe_posts(posts.posts_of(classified)).select(*CURRENT_COLUMNS)
+    notices = posts.deletes_of(classified).select("post_id", "user_id", "notice_time") \
+        .where(F.col("post_id").isNotNull())
+    version = _latest_version(spark, f"{store_dir}/posts")
+    applied_dir = f"{store_dir}/applied_notices"
+    if version is None:
+        merged = incoming
+        known = notices.limit(0)
+    else:
+        current = spark.read.parquet(f"{store_dir}/posts/v={version}").select(*CURRENT_COLUMNS)
+        merged = current.unionByName(incoming.join(current.select("post_id"), "post_id", "left_anti"))
+        known = spark.read.parquet(applied_dir)
+    fresh = notices.join(known.select("post_id", "user_id", "notice_time"),
+                         ["post_id", "user_id", "notice_time"], "left_anti").distinct()
+    fresh.write.mode("append").parquet(applied_dir)
+    applied = spark.read.parquet(applied_dir)
+    remaining = apply_deletes(merged, applied)
+    target = f"{store_dir}/posts/v={(version or 0) + 1}"
+    remaining.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def post_deletes_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:

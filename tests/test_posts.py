@@ -5,7 +5,7 @@ import json
 from collections import defaultdict
 
 import pytest
-
+from pyspark.sql import functions as F
 
 from eventflow.plans import graphs, posts, post_jobs
 
@@ -192,3 +192,20 @@ def test_language_model_held_out_accuracy(spark, mid):
     _, report = langid.train(p)
     row = report.first()
     assert row["held_out"] > 0 and row["accuracy"] >= 0.9
+
+
+def test_deletes_merge_incrementally(spark, small):
+    import tempfile
+
+    from eventflow.sources.tables import read_table
+    lines = read_table(spark, small, "post_lines")
+    files = sorted(r[0] for r in lines.select("file").distinct().collect())
+    first, second = files[: len(files) // 2], files[len(files) // 2:]
+    store = tempfile.mkdtemp(prefix="posts-store-")
+    post_jobs.post_deletes_apply(spark, lines.where(F.col("file").isin(first)), store)
+    two_step = post_jobs.post_deletes_apply(spark, lines.where(F.col("file").isin(second)), store)
+    again = post_jobs.post_deletes_apply(spark, lines.where(F.col("file").isin(second)), store)
+    one_shot = post_jobs.post_deletes_apply(spark, lines, tempfile.mkdtemp(prefix="posts-store-"))
+    ids = {r["post_id"] for r in one_shot.collect()}
+    assert {r["post_id"] for r in two_step.collect()} == ids
+    assert {r["post_id"] for r in again.collect()} == ids
