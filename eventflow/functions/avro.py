@@ -439,9 +439,13 @@ def _reader(t: Any):
 
 def record_decoder(schema: Any, out_fields: list[str]):
     """A function body -> (values in ``out_fields`` order, error)."""
-    fields = record_fields(schema)
-    readers = [(_reader(f["type"]), out_fields.index(f["name"]) if f["name"] in out_fields else -1)
-               for f in fields]
+    if isinstance(schema, dict) and schema.get("type") == "record":
+        readers = [(_reader(f["type"]), out_fields.index(f["name"]) if f["name"] in out_fields else -1)
+                   for f in record_fields(schema)]
+    else:
+        # A schema that is not a record still describes one value per body;
+        # it is read for validity and gives no fields.
+        readers = [(_reader(schema), -1)]
     width = len(out_fields)
 
     def decode(buf: bytes):

@@ -102,3 +102,10 @@ def test_latest_version_wins_over_highest_id(spark):
     reg = spark.createDataFrame(rows, "subject string, version int, id int, schema string")
     got = {r["topic"]: r["id"] for r in latest_schema(reg).collect()}
     assert got == {"colors": 258, "notes": 1}
+
+
+def test_non_record_schema_reads_one_value():
+    dec = avro.record_decoder(avro.parse_schema('{"type": "string"}'), ["testing"])
+    assert dec(bytes.fromhex("0A68656C6C6F")) == ([None], None)
+    assert dec(bytes.fromhex("0A68656C6C6F00"))[1] == "trailing_bytes"
+    assert dec(bytes.fromhex("0A6865"))[1] == "malformed_body"
