@@ -143,9 +143,9 @@ def filter_language(posts: DataFrame, langs: list[str]) -> DataFrame:
     return posts.where(lang_in(F.col("lang"), langs))
 
 
-def capture(lines: DataFrame, phrases: list[str], langs: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(kept lines with their parsed post, rejected lines) of a capture."""
-    classified = classify(lines)
+def kept_lines(classified: DataFrame, phrases: list[str], langs: list[str]) -> DataFrame:
+    """file, line_no, line of the posts a capture keeps: text present, language
+    listed (exactly) and at least one phrase matched."""
     kept = (classified.where(F.col("kind") == "post")
                       .where(F.col("p.text").isNotNull())
                       .where(lang_in(F.col("p.lang"), langs))
@@ -155,8 +155,13 @@ def capture(lines: DataFrame, phrases: list[str], langs: list[str]) -> tuple[Dat
         pw = phrase_words(ph)
         if pw:
             cond = cond | (F.size(F.array_except(F.array(*[F.lit(w) for w in pw]), F.col("_words"))) == 0)
-    kept = kept.where(cond).select("file", "line_no", "line")
-    return kept, rejects_of(classified)
+    return kept.where(cond).select("file", "line_no", "line")
+
+
+def capture(lines: DataFrame, phrases: list[str], langs: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(kept lines, rejected lines) of a capture."""
+    classified = classify(lines)
+    return kept_lines(classified, phrases, langs), rejects_of(classified)
 
 
 def phrase_hourly(posts: DataFrame, phrases: list[str], langs: list[str]) -> DataFrame:
