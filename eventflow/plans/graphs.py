@@ -190,7 +190,7 @@ def _bucketed(df: DataFrame, key: str, buckets: int, folder: str, name: str) ->
     count need no shuffle, and the written table cuts the lineage.
     """
     spark = df.sparkSession
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
        .option("path", f"{folder}/{name}").saveAsTable(name))
     return spark.table(name)
 

@@ -31,9 +31,9 @@ def post_parse_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Typed posts; delete notices and rejected lines are written beside them."""
     out_dir = out_dir or new_run_dir(spark, "post-parse")
     classified = posts.classify(_lines(spark, tables_dir)).persist()
-    posts.deletes_of(classified).write.mode("overwrite").parquet(f"{out_dir}/deletes")
-    posts.rejects_of(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    posts.posts_of(classified).write.mode("overwrite").parquet(f"{out_dir}/posts")
+    posts.deletes_of(classified).write.mode("errorifexists").parquet(f"{out_dir}/deletes")
+    posts.rejects_of(classified).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    posts.posts_of(classified).write.mode("errorifexists").parquet(f"{out_dir}/posts")
     classified.unpersist()
     return spark.read.parquet(f"{out_dir}/posts").select(*posts.POST_COLUMNS)
 
@@ -160,10 +160,10 @@ def post_lang_identify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "langid")
     p = deduped(spark, tables_dir).persist()
     model, report = langid.train(p)
-    model.write().overwrite().save(f"{out}/model")
-    report.write.mode("overwrite").parquet(f"{out}/accuracy")
+    model.write().save(f"{out}/model")
+    report.write.mode("errorifexists").parquet(f"{out}/accuracy")
     preds = langid.predict(model, p)
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
+    preds.write.mode("errorifexists").parquet(f"{out}/predictions")
     p.unpersist()
     return spark.read.parquet(f"{out}/predictions")
 

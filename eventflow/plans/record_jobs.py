@@ -51,8 +51,8 @@ def avro_topic_to_table_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """Decode every record topic into one table; rejects are written beside it."""
     decoded = decoded_all(spark, tables_dir, keep_value=True).persist()
     out_dir = out_dir or new_run_dir(spark, "topic-table")
-    records.rejects(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    records.topic_table(decoded, TOPIC_TABLE_FIELDS).write.mode("overwrite") \
+    records.rejects(decoded).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    records.topic_table(decoded, TOPIC_TABLE_FIELDS).write.mode("errorifexists") \
         .partitionBy("topic").parquet(f"{out_dir}/rows")
     decoded.unpersist()
     rows = spark.read.parquet(f"{out_dir}/rows")

@@ -50,7 +50,7 @@ def dedupe_messages_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     partitioned by topic."""
     out_dir = out_dir or new_run_dir(spark, "deduped-topic")
     health.dedupe_messages(read_table(spark, tables_dir, "record_messages")) \
-        .write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+        .write.mode("errorifexists").partitionBy("topic").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*topics.MESSAGE_COLUMNS)
 
 

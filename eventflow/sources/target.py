@@ -90,8 +90,11 @@ def batch_path(path: str, load: str, batch_id: int) -> str:
 
 
 def write_batch_rows(path: str, load: str, batch_id: int, rows: DataFrame) -> None:
-    """Write one batch of a load; a replayed batch overwrites its own folder."""
-    rows.write.mode("overwrite").parquet(batch_path(path, load, batch_id))
+    """Write one batch of a load once; a replay of a committed batch is skipped."""
+    folder = batch_path(path, load, batch_id)
+    if path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    rows.write.mode("append").parquet(folder)
 
 
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict | None = None,

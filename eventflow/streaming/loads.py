@@ -18,7 +18,7 @@ in the replay-safe check.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,10 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
     """Run one load; returns the rows this run appended."""
     table_create(spark, registry, topic, target_path)
     schemas = collect_registry(registry)
-    load = uuid.uuid4().hex[:12]
+    # Stable across restarts of the same stream, so a replayed batch finds
+    # its own earlier output instead of writing it a second time.
+    load = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+    first_batch: dict[str, int] = {}
     stream = for_topic(stream_parquet(spark, topic_path, MESSAGE_SCHEMA), topic) \
         .dropDuplicates(COORDINATES)
     prior = existing.select("id", *SRC) if existing is not None else None
@@ -57,6 +60,7 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
         return rows if prior is None else rows.unionByName(prior, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        first_batch.setdefault("id", batch_id)
         decoded = records.decode_messages(batch, registry, framing,
                                           fields=["testing", "favorite_color", "favorite_number"],
                                           schemas=schemas)
@@ -75,5 +79,8 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
             target.write_batch_rows(target_path, load, batch_id, target.columns_named(rows, row_schema))
 
     run_batches(stream, handle, checkpoint)
-    appended = target.read_rows(spark, target_path).where(F.col("load") == F.lit(load))
+    if "id" not in first_batch:
+        return spark.createDataFrame([], row_schema).select(*records.LOAD_COLUMNS)
+    appended = target.read_rows(spark, target_path).where(
+        (F.col("load") == F.lit(load)) & (F.col("batch_id") >= F.lit(first_batch["id"])))
     return appended.select(*records.LOAD_COLUMNS)

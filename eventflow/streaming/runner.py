@@ -11,9 +11,23 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def committed(spark, folder: str) -> bool:
+    """True when a write to ``folder`` finished (Spark's commit marker is there)."""
+    from eventflow.sources.tables import path_exists
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Idempotent per-batch write: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
+    """Idempotent per-batch write without deleting anything.
+
+    A file source replays a batch with the same input after a restart, so a
+    batch whose folder was already committed is skipped; otherwise the
+    output is written (an aborted attempt leaves no committed files).
+    """
+    folder = batch_folder(root, batch_id)
+    if committed(df.sparkSession, folder):
+        return
+    df.write.mode("append").format(fmt).save(folder)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
