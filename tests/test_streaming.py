@@ -137,3 +137,13 @@ def test_post_capture_over_landed_files_and_restart(spark, small):
     assert topic.count() == len(want)
     assert topic.select("partition", "offset").distinct().count() == len(want)
     assert topic.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_replayed_batch_write_is_skipped(spark):
+    from eventflow.streaming.runner import write_batch
+    root = tempfile.mkdtemp(prefix="stream-test-") + "/out"
+    write_batch(spark.range(3), root, 0)
+    write_batch(spark.range(5), root, 0)
+    write_batch(spark.range(2), root, 1)
+    assert spark.read.parquet(root).groupBy("batch_id").count().orderBy("batch_id") \
+        .collect() == [(0, 3), (1, 2)]
