@@ -2,9 +2,10 @@
 
 A document is its set of distinct word shingles.  Equal sets form one class,
 and the join runs between classes only.  Each of several independent trees
-deals every class by one minwise value of its set; a node too large to
-compare is branched again, each branch dealing its members by minwise values
-that the node itself selects, so similar sets keep meeting while others part.
+deals every class by one minwise value of its set.  The members of nodes too large to compare
+start afresh in trees of longer paths, once each however many large nodes they
+are in; what is still too large is branched again by minwise values that the node itself
+selects, so similar sets keep meeting while others part.
 Small nodes are compared exhaustively: signatures rule pairs out with a wide
 margin, and the full sets decide.  Within a node, sets that are already
 connected aren't compared again, so a group of copies yields a spanning
@@ -28,8 +29,9 @@ from eventflow.session import ship_package
 
 #: Minwise values in a signature.
 SIGNATURE = 64
-#: Independent trees, the branches of a large node, and the values each branch joins.
-TREES, BRANCHES, VALUES = 8, 4, 3
+#: Independent trees, those for members of large nodes, the branches of a node that is still large, and the
+#: values that a path gains in them.  Sets with a similarity of 0.8 never meet in 1 of 10**5 cases.
+TREES, LONG_TREES, BRANCHES, VALUES = 8, 16, 4, 3
 #: How often a node is branched before its members are compared in parts.
 DEPTH = 2
 #: Most sets that one node compares.
@@ -102,6 +104,13 @@ def _branch(nodes: DataFrame, level: int) -> DataFrame:
                  .select("tree", F.xxhash64("node", "branch", F.lit(level), *picks).alias("node"), "row_key"))
 
 
+def _long_paths(sets: DataFrame) -> DataFrame:
+    """(tree, node, row_key): every set in every one of the trees that deal by several values."""
+    picks = [F.get("values", F.pmod(F.xxhash64("tree", F.lit(v)), F.lit(SIGNATURE)).cast("int")) for v in range(VALUES)]
+    return (sets.select("row_key", "values", F.explode(F.sequence(F.lit(0), F.lit(LONG_TREES - 1))).alias("tree"))
+                .select("tree", F.xxhash64("tree", *picks).alias("node"), "row_key"))
+
+
 def compared_nodes(sets: DataFrame) -> DataFrame:
     """(tree, node, row_key) with 2 to about ``NODE_SETS`` members for each node.
 
@@ -116,7 +125,9 @@ def compared_nodes(sets: DataFrame) -> DataFrame:
         sized = stored(members.join(sizes.where("size > 1"), "node"), f"path-nodes-{level}")
         small.append(sized.where(F.col("size") <= NODE_SETS).select("tree", "node", "row_key"))
         large = sized.where(F.col("size") > NODE_SETS)
-        if level < DEPTH:
+        if level == 0:
+            members = _long_paths(sets.join(large.select("row_key").distinct(), "row_key"))
+        elif level < DEPTH:
             members = _branch(large.select("tree", "node", "row_key").join(sets, "row_key"), level + 1)
     # What stays large is a dense group.  It is compared in parts that share
     # the group's first set, and every tree cuts the parts anew.
