@@ -63,3 +63,14 @@ def byte_literal(b: int) -> Column:
 def int_to_bytes_be(n, width: int = 4) -> Column:
     """Unsigned integer column as ``width`` big-endian bytes."""
     return F.unhex(F.lpad(F.hex(col_of(n).cast("bigint")), 2 * width, "0"))
+
+
+def is_one_json_value(c: Column) -> Column:
+    """True when the whole text is one JSON value; Spark's parsers ignore what follows the first.
+
+    As an element the text must leave an array with the right length, both
+    alone and before another element; text that closes the array itself fails one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))

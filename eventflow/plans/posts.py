@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from eventflow.functions.columns import bucket_start
+from eventflow.functions.columns import bucket_start, is_one_json_value
 
 LINE_SCHEMA = (
     "id long, created_at string, "
@@ -21,7 +21,7 @@ LINE_SCHEMA = (
     "in_reply_to_status_id long, "
     "entities struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<id: long>>>, "
     "retweeted_status struct<id: long>, "
-    "delete struct<status: struct<id: long, user_id: long>>, timestamp_ms string")
+    "delete struct<status: struct<id: long, user_id: long>, timestamp_ms: string>")
 
 POST_COLUMNS = ["file", "line_no", "post_id", "created_at", "user_id", "screen_name", "lang",
                 "text", "reply_to_id", "hashtags", "mention_ids", "retweet_of"]
@@ -31,14 +31,14 @@ DAY_NAMES = "(Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
 
 def parse_created_at(c: Column) -> Column:
     """'EEE MMM dd HH:mm:ss +0000 yyyy' in UTC; null when absent or unreadable."""
-    rest = F.substring(c, 5, 1_000)
-    ts = F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss +0000 yyyy"))
+    # The offset is parsed too, so the session's time zone has no say.
+    ts = F.try_to_timestamp(c.substr(F.lit(5), F.length(c)), F.lit("MMM dd HH:mm:ss Z yyyy"))
     return F.when(c.rlike(f"^{DAY_NAMES} "), ts)
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``kind`` ('post', 'delete' or 'reject') and the parsed struct ``p``."""
-    keys = F.json_object_keys("line")
+    keys = F.when(is_one_json_value(F.col("line")), F.json_object_keys("line"))
     parsed = F.from_json("line", LINE_SCHEMA)
     kind = (F.when(keys.isNull(), F.lit("reject"))
              .when(F.array_contains(keys, "delete"), F.lit("delete"))
@@ -67,7 +67,7 @@ def posts_of(classified: DataFrame) -> DataFrame:
 
 def deletes_of(classified: DataFrame) -> DataFrame:
     """Delete notices: post id, user id and notice time."""
-    ms = F.col("p.timestamp_ms")
+    ms = F.col("p.delete.timestamp_ms")
     return classified.where(F.col("kind") == "delete").select(
         "file", "line_no",
         F.col("p.delete.status.id").alias("post_id"),

@@ -2,8 +2,8 @@
 
 Every job that must materialize data (checkpoints, staged batches, sink
 output, stream progress) writes below the folder the cluster names in
-``spark.checkpoint.dir``.  A folder of our own is created only when the
-session has none, which is the case in local runs and tests.
+``spark.checkpoint.dir``.  Only a local session that has none gets a folder
+of its own; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="eventflow-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -7,6 +7,8 @@ through its parent folder with a glob filter on its name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -65,3 +67,24 @@ def try_read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame |
         return reader.parquet(path)
     except AnalysisException:
         return None
+
+
+def write_once(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write ``df`` as ``folder`` unless an earlier attempt has finished that.
+
+    Each attempt writes to a folder of its own that readers skip, and a rename
+    publishes it whole; what a crashed attempt left is never read.  When the folder is
+    there already, ``df`` is still computed, because a streaming query
+    can only commit the state of a batch whose plan has run.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, folder):
+        df.write.format("noop").mode("overwrite").save()
+        return
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    # Readers skip names that start with an underscore and hold no equals sign.
+    attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(attempt)
+    source, goal = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, folder))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, goal):
+        raise OSError(f"{attempt} could not be published as {folder}")

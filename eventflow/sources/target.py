@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions import avro
-from eventflow.sources.tables import path_exists
+from eventflow.sources.tables import path_exists, write_once
 
 _AVRO_TO_SPARK = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(),
                   "boolean": T.BooleanType(), "float": T.FloatType(), "double": T.DoubleType(),
@@ -90,11 +90,8 @@ def batch_path(path: str, load: str, batch_id: int) -> str:
 
 
 def write_batch_rows(path: str, load: str, batch_id: int, rows: DataFrame) -> None:
-    """Write one batch of a load once; a replay of a committed batch is skipped."""
-    folder = batch_path(path, load, batch_id)
-    if path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        return
-    rows.write.mode("append").parquet(folder)
+    """Write one batch of a load once, however often it is replayed."""
+    write_once(rows, batch_path(path, load, batch_id))
 
 
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict | None = None,

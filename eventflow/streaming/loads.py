@@ -18,8 +18,6 @@ in the replay-safe check.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +28,7 @@ from eventflow.plans.registry import collect_registry
 from eventflow.sources import target
 from eventflow.sources.tables import stream_parquet
 from eventflow.sources.topics import COORDINATES, MESSAGE_SCHEMA, for_topic
-from eventflow.streaming.runner import persisted, run_batches, write_batch
+from eventflow.streaming.runner import persisted, read_batch, run_batches, run_id, write_batch
 
 SRC = ["src_topic", "src_partition", "src_offset"]
 
@@ -41,9 +39,6 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
     """Run one load; returns the rows this run appended."""
     table_create(spark, registry, topic, target_path)
     schemas = collect_registry(registry)
-    # Stable across restarts of the same stream, so a replayed batch finds
-    # its own earlier output instead of writing it a second time.
-    load = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
     first_batch: dict[str, int] = {}
     stream = for_topic(stream_parquet(spark, topic_path, MESSAGE_SCHEMA), topic) \
         .dropDuplicates(COORDINATES)
@@ -55,7 +50,7 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
 
     def current_rows(batch_id: int) -> DataFrame:
         rows = target.read_rows(spark, target_path)
-        rows = rows.where(~((F.col("load") == F.lit(load)) & (F.col("batch_id") >= F.lit(batch_id))))
+        rows = rows.where(~(F.col("load").eqNullSafe(F.lit(run_id(spark))) & (F.col("batch_id") >= F.lit(batch_id))))
         rows = rows.select("id", *[c for c in SRC if c in rows.columns])
         return rows if prior is None else rows.unionByName(prior, allowMissingColumns=True)
 
@@ -69,16 +64,16 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
             valid = d.where(F.col("reason") == "ok")
             if replay_safe:
                 write_batch(valid.drop("value", "body", "error"), f"{work}/staged", batch_id)
-                staged = spark.read.parquet(f"{work}/staged/batch_id={batch_id}")
+                staged = read_batch(spark, f"{work}/staged", batch_id)
                 known = current_rows(batch_id).where(F.col("src_offset").isNotNull()).select(
                     F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"),
                     F.col("src_offset").alias("offset"))
                 valid = staged.join(known, COORDINATES, "left_anti")
             base = records.max_id(current_rows(batch_id))
             rows = records.load_rows(valid, base)
-            target.write_batch_rows(target_path, load, batch_id, target.columns_named(rows, row_schema))
+            target.write_batch_rows(target_path, run_id(spark), batch_id, target.columns_named(rows, row_schema))
 
-    run_batches(stream, handle, checkpoint)
+    load = run_batches(stream, handle, checkpoint).id
     if "id" not in first_batch:
         return spark.createDataFrame([], row_schema).select(*records.LOAD_COLUMNS)
     appended = target.read_rows(spark, target_path).where(

@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from eventflow.sources.tables import write_once
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
 
+def run_id(spark: SparkSession) -> str:
+    """The id of the streaming query that handles the current batch.
 
-def committed(spark, folder: str) -> bool:
-    """True when a write to ``folder`` finished (Spark's commit marker is there)."""
-    from eventflow.sources.tables import path_exists
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    It is stored in the query's checkpoint: a restart keeps it, and a fresh
+    checkpoint gets a new one even at the path of an old one.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def batch_folder(spark: SparkSession, root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/run={run_id(spark)}/batch_id={batch_id}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Idempotent per-batch write without deleting anything.
+    """Write the current query's batch below ``root``, once however often it is replayed."""
+    write_once(df, batch_folder(df.sparkSession, root, batch_id), fmt)
 
-    A file source replays a batch with the same input after a restart, so a
-    batch whose folder was already committed is skipped; otherwise the
-    output is written (an aborted attempt leaves no committed files).
-    """
-    folder = batch_folder(root, batch_id)
-    if committed(df.sparkSession, folder):
-        return
-    df.write.mode("append").format(fmt).save(folder)
+
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """What ``write_batch`` has stored of the current query's batch."""
+    return spark.read.parquet(batch_folder(spark, root, batch_id))
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -27,7 +27,7 @@ from pyspark.sql import Window
 from eventflow.functions.columns import bucket_start, is_valid_utf8, utf8_text
 from eventflow.operators import reports, text
 from eventflow.sources.topics import COORDINATES, for_topic
-from eventflow.streaming.runner import persisted, run_batches, write_batch
+from eventflow.streaming.runner import persisted, read_batch, run_batches, write_batch
 
 BATCH_SECONDS = 10.0
 
@@ -62,7 +62,7 @@ def token_report_stream(spark: SparkSession, messages_stream: DataFrame, out_dir
                                  F.explode(F.split(utf8_text("value"), " ", -1)).alias(text.TOKEN))
             counts = text.count_tokens(tokens, by=["batch_start"])
             write_batch(counts, paths.counts, batch_id)
-            written = b.sparkSession.read.parquet(f"{paths.counts}/batch_id={batch_id}")
+            written = read_batch(b.sparkSession, paths.counts, batch_id)
             write_batch(reports.top_values_per_group(written, "batch_start", n_top), paths.top_faves, batch_id)
             write_batch(reports.group_count(written, text.TOKEN, text.COUNT).withColumn(
                 "batch_id", F.lit(batch_id)), paths.group_count, batch_id)

@@ -209,3 +209,21 @@ def test_deletes_merge_incrementally(spark, small):
     ids = {r["post_id"] for r in one_shot.collect()}
     assert {r["post_id"] for r in two_step.collect()} == ids
     assert {r["post_id"] for r in again.collect()} == ids
+
+
+def test_notice_times_junk_and_session_time_zone(spark, small):
+    lines = spark.read.parquet(f"{small}/post_lines.parquet")
+    notices = posts.deletes_of(posts.classify(lines))
+    assert notices.count() > 0 and notices.where("notice_time IS NULL").count() == 0
+    # Made-up lines.
+    odd = ['{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}] x', '{"id":1},0] x', ' {"id":3} ']
+    kinds = posts.classify(spark.createDataFrame([("f", i, t) for i, t in enumerate(odd)], "file string, line_no long, line string"))
+    assert [r.kind for r in kinds.orderBy("line_no").collect()] == ["reject"] * 5 + ["post"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    one = spark.createDataFrame([("Mon Nov 02 00:00:17 +0000 2026",)], "c string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        seconds = one.select(posts.parse_created_at(F.col("c")).cast("long")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seconds == 1793577617

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import text
@@ -139,11 +140,56 @@ def test_post_capture_over_landed_files_and_restart(spark, small):
     assert topic.where(F.col("key").isNotNull()).count() == 0
 
 
-def test_replayed_batch_write_is_skipped(spark):
-    from eventflow.streaming.runner import write_batch
+def test_crash_between_write_and_commit(spark, small):
+    """A batch that was written before the query failed is neither lost nor repeated."""
+    from eventflow.streaming.runner import run_batches, write_batch
+    msgs = read_table(spark, small, "record_messages")
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    _split(msgs, f"{run}/src", 2)
+    crash = [True]
+
+    def handle(batch, batch_id):
+        write_batch(batch, f"{run}/out", batch_id)
+        if crash.pop() if crash else False:
+            raise RuntimeError("made-up crash")
+
+    def start():
+        stream = stream_parquet(spark, f"{run}/src", MESSAGE_SCHEMA, 1).dropDuplicates(["topic", "partition", "offset"])
+        return run_batches(stream, handle, f"{run}/ck")
+
+    with pytest.raises(Exception, match="made-up crash"):
+        start()
+    start()
+    out = spark.read.parquet(f"{run}/out").select("topic", "partition", "offset")
+    assert out.count() == out.distinct().count() == msgs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_leftover_files_are_not_read(spark):
+    from eventflow.sources.tables import write_once
     root = tempfile.mkdtemp(prefix="stream-test-") + "/out"
-    write_batch(spark.range(3), root, 0)
-    write_batch(spark.range(5), root, 0)
-    write_batch(spark.range(2), root, 1)
-    assert spark.read.parquet(root).groupBy("batch_id").count().orderBy("batch_id") \
-        .collect() == [(0, 3), (1, 2)]
+    spark.range(3).write.parquet(f"{root}/_attempt-batch_id-0-abc")
+    write_once(spark.range(5), f"{root}/batch_id=0")
+    write_once(spark.range(5), f"{root}/batch_id=0")
+    assert spark.read.parquet(root).count() == 5
+
+
+def test_drain_replays_everything_with_a_fresh_checkpoint(spark, small):
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    lines = read_table(spark, small, "line_messages")
+    _split(lines.where("partition < 5"), f"{run}/src", 1)
+    first = relay.drain(spark, f"{run}/src", "sparktest", f"{run}/out", f"{run}/ck1").count()
+    _split(lines.where("partition >= 5"), f"{run}/src", 1)
+    again = relay.drain(spark, f"{run}/src", "sparktest", f"{run}/out", f"{run}/ck2").count()
+    assert 0 < first < again == lines.where("topic = 'sparktest'").select("partition", "offset").distinct().count()
+
+
+def test_two_producers_share_a_topic(spark, small):
+    lines = read_table(spark, small, "relay_lines")
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    lines.write.parquet(f"{run}/src")
+    n = lines.count()
+    for ck in ("ck1", "ck2"):
+        stream = stream_parquet(spark, f"{run}/src", lines.schema)
+        assert relay.line_source(spark, stream, "t", f"{run}/topic", f"{run}/{ck}").count() == n
+    topic = spark.read.parquet(f"{run}/topic")
+    assert topic.count() == topic.select("partition", "offset").distinct().count() == 2 * n
