@@ -120,13 +120,14 @@ def post_deletes_apply(spark: SparkSession, lines: DataFrame, store_dir: str) ->
     applied_dir = f"{store_dir}/applied_notices"
     if version is None:
         merged = incoming
-        known = notices.limit(0)
+        known = spark.createDataFrame([], notices.schema)
     else:
         current = spark.read.parquet(f"{store_dir}/posts/v={version}").select(*CURRENT_COLUMNS)
         merged = current.unionByName(incoming.join(current.select("post_id"), "post_id", "left_anti"))
         known = spark.read.parquet(applied_dir)
-    fresh = notices.join(known.select("post_id", "user_id", "notice_time"),
-                         ["post_id", "user_id", "notice_time"], "left_anti").distinct()
+    # A notice may lack its user or time; those compare as equal too.
+    same = [notices[c].eqNullSafe(known[c]) for c in ("post_id", "user_id", "notice_time")]
+    fresh = notices.join(known, same, "left_anti").distinct()
     fresh.write.mode("append").parquet(applied_dir)
     applied = spark.read.parquet(applied_dir)
     remaining = apply_deletes(merged, applied)
