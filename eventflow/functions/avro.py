@@ -11,8 +11,10 @@
   task, and typed columns come back.  Filter before decoding; Catalyst
   cannot see through the Python step.
 
-Supported types: null, boolean, int, long, float and double (decode only),
-string, bytes, enum, fixed, and unions of these, in flat records.
+* ``record_encoder`` writes records that were decoded in a task back to bytes.
+
+Decoding and ``record_encoder`` take every Avro type, with unions of null and
+one other type.  The column expressions encode flat records without floating numbers.
 """
 
 from __future__ import annotations
@@ -224,11 +226,11 @@ def spark_type(t: Any) -> tuple[T.DataType, bool]:
         return T.StringType(), nullable
     if base["type"] == "fixed":
         return T.BinaryType(), nullable
-    raise AvroSchemaError(f"type {base['type']} is not supported in flat records")
-
-
-def spark_ddl_type(dt: T.DataType) -> str:
-    return dt.simpleString()
+    if base["type"] == "array":
+        return T.ArrayType(*spark_type(base["items"])), nullable
+    if base["type"] == "map":
+        return T.MapType(T.StringType(), *spark_type(base["values"])), nullable
+    return T.StructType([T.StructField(f["name"], *spark_type(f["type"])) for f in base["fields"]]), nullable
 
 
 # ---------------------------------------------------------------- encoding
@@ -362,6 +364,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         if not b & 0x80:
             break
         shift += 7
+    if result >> 64:
+        raise _Malformed()
     return (result >> 1) ^ -(result & 1), pos
 
 
@@ -434,7 +438,174 @@ def _reader(t: Any):
                 raise _Malformed()
             return branches[i](buf, pos)
         return read_union
-    raise AvroSchemaError(f"decoding {kind} is not supported")
+    if kind == "record":
+        fields = [(f["name"], _reader(f["type"])) for f in t["fields"]]
+
+        def read_record(buf, pos):
+            out = {}
+            for name, read in fields:
+                out[name], pos = read(buf, pos)
+            return out, pos
+        return read_record
+    if kind == "array":
+        return _read_blocks(_reader(t["items"]), list)
+    read_key, read_entry = _reader("string"), _reader(t["values"])
+
+    def read_pair(buf, pos):
+        key, pos = read_key(buf, pos)
+        value, pos = read_entry(buf, pos)
+        return (key, value), pos
+    return _read_blocks(read_pair, lambda pairs: list(dict(pairs).items()))
+
+
+def _read_blocks(read_item, collect):
+    """Reader of an array, or of a map as key and value pairs: blocks of items, a negative count being followed by the block's size."""
+    def read(buf, pos):
+        items = []
+        while True:
+            n, pos = _read_long(buf, pos)
+            if n < 0:
+                n = -n
+                size, pos = _read_long(buf, pos)
+                if size < 0:
+                    raise _Malformed()
+            if not n:
+                return collect(items), pos
+            if n > len(buf):  # an item takes a byte at least
+                raise _Malformed()
+            for _ in range(n):
+                item, pos = read_item(buf, pos)
+                items.append(item)
+    return read
+
+
+#: Reasons why a complete record doesn't fit the schema that is wanted.
+MISSING_FIELD, NULL_IN_REQUIRED, OTHER_TYPE = "missing_field", "null_in_required_field", "other_field_type"
+_WIDER = {"int": {"bigint", "float", "double"}, "bigint": {"float", "double"}, "float": {"double"}}
+
+
+def default_value(t: Any, v: Any) -> Any:
+    """The value that a schema's JSON default stands for; a union's default is of its first branch."""
+    base = t[0] if isinstance(t, list) else t
+    kind = type_name(base)
+    if kind in ("bytes", "fixed"):
+        return v.encode("latin-1")
+    if kind == "array":
+        return [default_value(base["items"], x) for x in v]
+    if kind == "map":
+        return [(k, default_value(base["values"], x)) for k, x in v.items()]
+    if kind == "record":
+        return {f["name"]: default_value(f["type"], v.get(f["name"], f.get("default"))) for f in base["fields"]}
+    return v
+
+
+def fitted_decoder(schema: Any, wanted: Any):
+    """A function body -> (values of the record ``wanted``, error) for bodies written under ``schema``.
+
+    Fields go by name.  One that ``schema`` lacks takes its default, and one that ``wanted``
+    lacks is dropped.  Numbers may become wider; other changes of type are an error.
+    """
+    names = [f["name"] for f in record_fields(wanted)]
+    own = {f["name"]: spark_type(f["type"])[0].simpleString() for f in record_fields(schema)}
+    decode = record_decoder(schema, names)
+    required, defaults, problem = [], {}, None
+    for i, f in enumerate(record_fields(wanted)):
+        dt, nullable = spark_type(f["type"])
+        if not nullable:
+            required.append(i)
+        if f["name"] in own:
+            if dt.simpleString() not in {own[f["name"]], *_WIDER.get(own[f["name"]], ())}:
+                problem = problem or OTHER_TYPE
+        elif "default" in f:
+            defaults[i] = default_value(f["type"], f["default"])
+        else:
+            problem = problem or MISSING_FIELD
+
+    def run(buf: bytes):
+        values, error = decode(buf)
+        error = error or problem
+        if not error:
+            for i, v in defaults.items():
+                values[i] = v
+            if any(values[i] is None for i in required):
+                error = NULL_IN_REQUIRED
+        return ([None] * len(names), error) if error else (values, None)
+    return run
+
+
+def _write_long(n: int, out: bytearray) -> None:
+    z = (n << 1) ^ (n >> 63)
+    while z > 0x7F:
+        out.append(z & 0x7F | 0x80)
+        z >>= 7
+    out.append(z)
+
+
+def _writer(t: Any):
+    """A function (value, out) that appends the value's Avro binary to ``out``."""
+    kind = type_name(t)
+    if kind == "null":
+        return lambda v, out: None
+    if kind == "boolean":
+        return lambda v, out: out.append(bool(v))
+    if kind in ("int", "long"):
+        return _write_long
+    if kind in ("float", "double"):
+        pack = struct.Struct("<f" if kind == "float" else "<d").pack
+        return lambda v, out: out.extend(pack(v))
+    if kind == "fixed":
+        return lambda v, out: out.extend(v)
+    if kind == "enum":
+        places = {s: i for i, s in enumerate(t["symbols"])}
+        return lambda v, out: _write_long(places[v], out)
+    if kind in ("bytes", "string"):
+        def write_bytes(v, out):
+            raw = v.encode() if isinstance(v, str) else v
+            _write_long(len(raw), out)
+            out.extend(raw)
+        return write_bytes
+    if kind == "union":
+        base = non_null_branch(t)[0]
+        place, write_base = t.index(base), _writer(base)
+
+        def write_union(v, out):
+            if v is None:
+                _write_long(t.index("null"), out)
+            else:
+                _write_long(place, out)
+                write_base(v, out)
+        return write_union
+    if kind == "record":
+        fields = [(f["name"], _writer(f["type"])) for f in t["fields"]]
+
+        def write_record(v, out):
+            for name, write in fields:
+                write(v[name], out)
+        return write_record
+    write_key, write_item = _writer("string"), _writer(t["items"] if kind == "array" else t["values"])
+
+    def write_items(v, out):
+        if v:
+            _write_long(len(v), out)
+        for item in v:
+            if kind == "map":
+                key, item = item
+                write_key(key, out)
+            write_item(item, out)
+        out.append(0)
+    return write_items
+
+
+def record_encoder(schema: Any):
+    """A function (values in field order) -> body; lists and maps are written as one block."""
+    writers = [_writer(f["type"]) for f in record_fields(schema)]
+
+    def encode(values: list) -> bytes:
+        out = bytearray()
+        for write, value in zip(writers, values):
+            write(value, out)
+        return bytes(out)
+    return encode
 
 
 def record_decoder(schema: Any, out_fields: list[str]):

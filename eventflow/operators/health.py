@@ -32,6 +32,21 @@ def replayed_rows(messages: DataFrame) -> DataFrame:
                     .select(*COORDINATES, "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("same")))
 
 
+def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per topic partition, the stored messages after the offset that its last commit names.
+
+    The last commit is that of the highest batch, even where an earlier one reached
+    further.  Without a commit all messages wait.
+    """
+    stored = messages.groupBy(*COORDINATES).agg(F.min("timestamp").alias("timestamp"))
+    # One row per topic partition.
+    last = commits.groupBy("topic", "partition").agg(F.max_by("last_offset", "batch_id").alias("committed_offset"))
+    waits = F.col("committed_offset").isNull() | (F.col("offset") > F.col("committed_offset"))
+    return (stored.join(F.broadcast(last), ["topic", "partition"], "left").groupBy("topic", "partition")
+                  .agg(F.first("committed_offset").alias("committed_offset"), F.max("offset").alias("end_offset"),
+                       F.count_if(waits).alias("lag"), F.min(F.when(waits, F.col("timestamp"))).alias("waiting_since")))
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per coordinate; among differing copies the smallest value
     (unsigned byte order), then the earliest timestamp wins."""

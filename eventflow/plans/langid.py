@@ -25,9 +25,10 @@ def text_features(text) -> F.Column:
     t = F.lower(text)
     words = F.filter(F.split(t, r"[^\p{L}\p{N}_]+"), lambda w: F.length(w) > 0)
     padded = F.concat(F.lit(" "), t, F.lit(" "))
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1))),
-                        lambda i: F.concat(F.lit("#"), F.substring(padded, i, 3)))
-    return F.concat(words, grams)
+    chars = F.split(padded, "")
+    pairs = F.zip_with(chars, F.slice(chars, F.lit(2), F.length(padded)), lambda a, b: F.concat(a, b))
+    grams = F.zip_with(pairs, F.slice(chars, F.lit(3), F.length(padded)), lambda a, b: F.concat(F.lit("#"), a, b))
+    return F.concat(words, F.array_compact(grams))
 
 
 def _pipeline() -> Pipeline:
@@ -42,6 +43,11 @@ def labelled_posts(posts: DataFrame) -> DataFrame:
                  .select("post_id", "lang", text_features(F.col("text")).alias("terms")))
 
 
+def fit(posts: DataFrame) -> PipelineModel:
+    """The model learned from all labelled posts."""
+    return _pipeline().fit(labelled_posts(posts))
+
+
 def train(posts: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
     """(model fitted on all labelled posts, held-out accuracy report)."""
     data = labelled_posts(posts)
@@ -55,10 +61,14 @@ def train(posts: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
 
 def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """post_id, predicted_lang for posts whose language is missing or 'und'."""
-    targets = (posts.where(F.col("text").isNotNull()
-                           & (F.col("lang").isNull() | (F.col("lang") == "und")))
-                    .select("post_id", text_features(F.col("text")).alias("terms")))
+    unlabelled = posts.where(F.col("lang").isNull() | (F.col("lang") == "und"))
+    return label(model, unlabelled).select("post_id", "predicted_lang")
+
+
+def label(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """post_id, lang as it is, and predicted_lang for every post with a text."""
+    targets = posts.where(F.col("text").isNotNull()).select("post_id", "lang", text_features(F.col("text")).alias("terms"))
     indexer = model.stages[0]
     tf, nb = model.stages[1], model.stages[2]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=indexer.labels)
-    return to_label.transform(nb.transform(tf.transform(targets))).select("post_id", "predicted_lang")
+    return to_label.transform(nb.transform(tf.transform(targets))).select("post_id", "lang", "predicted_lang")

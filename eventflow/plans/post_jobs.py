@@ -169,6 +169,23 @@ def post_lang_identify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions")
 
 
+def post_lang_reuse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label a later capture's posts with the language model stored from the first capture."""
+    from pyspark.ml import PipelineModel
+
+    from eventflow.plans import langid
+    path = f"{new_run_dir(spark, 'langid')}/model"
+    langid.fit(deduped(spark, tables_dir)).write().save(path)
+    later = posts.dedupe_posts(posts.parse_posts(spread(read_table(spark, tables_dir, "later_post_lines"))))
+    return langid.label(PipelineModel.load(path), later)
+
+
+def phrase_companions_job(spark: SparkSession, tables_dir: str, phrase: str = DEFAULT_PHRASES[0],
+                          langs: list[str] | None = None) -> DataFrame:
+    """Words that go with a tracked phrase, as candidates for further phrases."""
+    return posts.phrase_companions(deduped(spark, tables_dir), phrase, langs or DEFAULT_LANGS)
+
+
 def text_to_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed post line as UTF-8 message bytes."""
     return _lines(spark, tables_dir).select("file", "line_no", F.encode("line", "UTF-8").alias("value"))

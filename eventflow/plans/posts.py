@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from eventflow.functions.columns import bucket_start, is_one_json_value
+from eventflow.session import new_run_dir
 
 LINE_SCHEMA = (
     "id long, created_at string, "
@@ -177,6 +178,27 @@ def phrase_hourly(posts: DataFrame, phrases: list[str], langs: list[str]) -> Dat
                 .groupBy("hour", "phrase").agg(F.countDistinct("post_id").alias("posts")))
 
 
+def phrase_companions(posts: DataFrame, phrase: str, langs: list[str]) -> DataFrame:
+    """Per word of the posts that match ``phrase``: how many of them use it, how many posts do
+    at all, and the lift, by which factor it is commoner in matching posts.
+
+    ``posts`` has one row per post; those without text or in other languages don't count.
+    """
+    spark, wanted = posts.sparkSession, phrase_words(phrase)
+    known = (posts.where(F.col("text").isNotNull() & lang_in(F.col("lang"), langs))
+                  .select(F.array_distinct(text_words(F.col("text"))).alias("words")))
+    matches = F.size(F.array_except(F.array(*[F.lit(w) for w in wanted]), "words")) == 0 if wanted else F.lit(False)
+    # The null word stands for the post itself, so its counts are the totals.
+    words = known.select(matches.alias("matches"), F.explode(F.array_append("words", F.lit(None))).alias("word"))
+    path = new_run_dir(spark, "word-counts")
+    (words.groupBy("word").agg(F.count_if("matches").alias("together"), F.count(F.lit(1)).alias("posts"))
+          .where("together > 0").write.parquet(path))
+    counts = spark.read.parquet(path)
+    total = counts.where("word IS NULL").first() or {"together": 1, "posts": 1}
+    lift = (F.col("together") / F.lit(total["together"])) / (F.col("posts") / F.lit(total["posts"]))
+    return counts.where(F.col("word").isNotNull() & ~F.col("word").isin(wanted)).withColumn("lift", lift)
+
+
 def hashtag_top(posts: DataFrame, n: int = 10) -> DataFrame:
     """Per UTC day, the n hashtags used by the most distinct posts."""
     tags = (posts.where(F.col("created_at").isNotNull())

@@ -11,8 +11,8 @@ from eventflow.plans.registry import (collect_registry, latest_schema, schema_fo
                                       schema_version_diff)
 from eventflow.session import new_run_dir, spread
 from eventflow.sources import target
-from eventflow.sources.tables import read_table
-from eventflow.sources.topics import for_topic
+from eventflow.sources.tables import read_table, try_read_parquet
+from eventflow.sources.topics import COORDINATES, for_topic
 
 TOPIC_TABLE_FIELDS = ["testing", "favorite_number", "favorite_color", "origin", "test"]
 
@@ -175,6 +175,68 @@ def first_non_null_job(spark: SparkSession, tables_dir: str, fallback: str | Non
     return rows.select("partition", "offset", fave.alias("favorite_color"))
 
 
+def _palettes(spark: SparkSession, tables_dir: str, topic: str):
+    registry = read_table(spark, tables_dir, "added_schemas")
+    messages = for_topic(read_table(spark, tables_dir, "palette_messages"), topic)
+    return messages, registry, schema_for_topic(registry, topic)
+
+
+def nested_topic_load_job(spark: SparkSession, tables_dir: str, topic: str = "palettes") -> DataFrame:
+    """A topic of nested records as one typed table with the fields of its newest schema.
+
+    Maps become lists of entries ordered by key.  Rejected messages are written beside the table.
+    """
+    messages, registry, newest = _palettes(spark, tables_dir, topic)
+    out = new_run_dir(spark, "nested-table")
+    decoded = records.decode_messages(messages, registry, wanted=newest).persist()
+    records.rejects(decoded).write.parquet(f"{out}/rejects")
+    columns = [F.array_sort(F.map_entries(n)).alias(n) if dt.typeName() == "map" else F.col(n)
+               for n, dt in records.schema_columns(newest)]
+    decoded.where("reason = 'ok'").select("partition", "offset", *columns).write.parquet(f"{out}/rows")
+    decoded.unpersist()
+    return spark.read.parquet(f"{out}/rows")
+
+
+def topic_schema_upgrade_job(spark: SparkSession, tables_dir: str, topic: str = "palettes") -> DataFrame:
+    """A topic rewritten so that every valid message is under the topic's newest schema."""
+    messages, registry, newest = _palettes(spark, tables_dir, topic)
+    out = new_run_dir(spark, "upgraded-topic")
+    done = records.upgrade_messages(messages, registry, newest).persist()
+    records.rejects(done).write.parquet(f"{out}/rejects")
+    (done.where("reason = 'ok'").select("topic", "partition", "offset", "upgraded", F.col("new_value").alias("value"))
+         .write.parquet(f"{out}/topic"))
+    done.unpersist()
+    return spark.read.parquet(f"{out}/topic").select("partition", "offset", "upgraded", "value")
+
+
+def replay_rejects(spark: SparkSession, rejected: DataFrame, registry: DataFrame, restored_dir: str,
+                   rejects_dir: str) -> DataFrame:
+    """Decode messages that were rejected for an unknown schema id once more.
+
+    Records that are valid now are appended to ``restored_dir``, unless an earlier replay has
+    done that; the others go to ``rejects_dir`` with their present reason.  Returns every replayed
+    message with its outcome and fields.
+    """
+    fields = TOPIC_TABLE_FIELDS[:4]
+    again = rejected.where("reason = 'unknown_schema_id'").withColumnRenamed("rejected_at", "timestamp")
+    decoded = records.decode_messages(again, registry, fields=fields).persist()
+    restored = decoded.where("reason = 'ok'").select(*COORDINATES, *fields)
+    earlier = try_read_parquet(spark, restored_dir)
+    if earlier is not None:
+        restored = restored.join(earlier.select(COORDINATES), COORDINATES, "left_anti")
+    restored.write.mode("append").parquet(restored_dir)
+    records.rejects(decoded).write.parquet(rejects_dir)
+    return decoded.select(*COORDINATES, F.col("reason").alias("outcome"), *fields)
+
+
+def dead_letter_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters decoded again with the schemas that were registered after them."""
+    out = new_run_dir(spark, "replay")
+    registry = _registry(spark, tables_dir).unionByName(read_table(spark, tables_dir, "added_schemas"))
+    return replay_rejects(spark, read_table(spark, tables_dir, "dead_letters"), registry,
+                          f"{out}/restored", f"{out}/rejects")
+
+
 # Reference SQL (DuckDB) for the jobs whose result SQL can state.
 
 UNFRAME_MESSAGES_SQL = """

@@ -21,14 +21,9 @@ from eventflow.plans.registry import (COLOR_RECORD_SCHEMA, RegisteredSchema,
 from eventflow.session import ship_package
 from eventflow.sources.topics import COORDINATES, distinct_messages, for_topic
 
-REASONS = ["short_header", "bad_magic", "unknown_schema_id", "invalid_schema",
-           "malformed_body", "trailing_bytes", "ok"]
-
 # Columns of the relational target, in table order (colour before number).
 TARGET_FIELDS = [("testing", T.StringType()), ("favorite_color", T.StringType()),
                  ("favorite_number", T.IntegerType())]
-LOAD_COLUMNS = ["id", "testing", "favorite_color", "favorite_number",
-                "src_topic", "src_partition", "src_offset"]
 
 
 def unframe_messages(messages: DataFrame, framing: str = "standard") -> DataFrame:
@@ -43,12 +38,13 @@ def unframe_messages(messages: DataFrame, framing: str = "standard") -> DataFram
 def decode_bodies(df: DataFrame, schemas: dict[int, RegisteredSchema],
                   fields: list[tuple[str, T.DataType]],
                   body_col: str = "body", id_col: str = "schema_id",
-                  error_col: str | None = "error") -> DataFrame:
+                  error_col: str | None = "error", wanted: RegisteredSchema | None = None) -> DataFrame:
     """Decode ``body_col`` by the schema its ``id_col`` names.
 
     Adds one column per entry of ``fields`` and a ``reason`` column; every
     other input column passes through unchanged.  ``error_col`` holds an
-    earlier (header) failure that takes precedence.
+    earlier (header) failure that takes precedence.  With ``wanted``, whose fields
+    ``fields`` then are, records are fitted to that schema and its defaults.
     """
     import pyarrow as pa
 
@@ -69,7 +65,9 @@ def decode_bodies(df: DataFrame, schemas: dict[int, RegisteredSchema],
                 decoders[sid] = None
                 continue
             try:
-                decoders[sid] = avro.record_decoder(avro.parse_schema(text), out_names)
+                own = avro.parse_schema(text)
+                decoders[sid] = (avro.fitted_decoder(own, wanted.parsed) if wanted
+                                 else avro.record_decoder(own, out_names))
             except avro.AvroSchemaError:
                 decoders[sid] = None
         for batch in batches:
@@ -106,25 +104,41 @@ def decode_bodies(df: DataFrame, schemas: dict[int, RegisteredSchema],
 
 def _arrow_type(dt: T.DataType):
     import pyarrow as pa
+    if isinstance(dt, T.ArrayType):
+        return pa.list_(_arrow_type(dt.elementType))
+    if isinstance(dt, T.MapType):
+        return pa.map_(_arrow_type(dt.keyType), _arrow_type(dt.valueType))
+    if isinstance(dt, T.StructType):
+        return pa.struct([(f.name, _arrow_type(f.dataType)) for f in dt.fields])
     return {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(),
             T.BooleanType: pa.bool_(), T.FloatType: pa.float32(), T.DoubleType: pa.float64(),
             T.BinaryType: pa.binary(), T.NullType: pa.null()}[type(dt)]
 
 
+def schema_columns(schema: RegisteredSchema) -> list[tuple[str, T.DataType]]:
+    """Name and Spark type of each field of a record schema."""
+    return [(f["name"], avro.spark_type(f["type"])[0]) for f in avro.record_fields(schema.parsed)]
+
+
 def decode_messages(messages: DataFrame, registry: DataFrame, framing: str = "standard",
                     fields: list[str] | None = None, schemas=None,
-                    default_schema_id: int | None = None, keep_value: bool = True) -> DataFrame:
+                    default_schema_id: int | None = None, keep_value: bool = True,
+                    wanted: RegisteredSchema | None = None) -> DataFrame:
     """Distinct messages with schema_id, decoded fields and reason.
 
     ``fields`` selects output fields by name (default: the union over the
     registry).  With framing 'none', ``default_schema_id`` names the schema.
     Without ``keep_value`` the raw value is not carried through the decoder
-    (only its body is), for jobs that need no reject table.
+    (only its body is), for jobs that need no reject table.  With ``wanted``, records
+    are fitted to that schema: its fields, and its defaults where a record lacks one.
     """
     schemas = schemas if schemas is not None else collect_registry(registry)
-    union = field_union(schemas)
-    if fields is not None:
-        types = dict(union)
+    if wanted is not None:
+        union = schema_columns(wanted)
+    elif fields is None:
+        union = field_union(schemas)
+    else:
+        types = dict(field_union(schemas))
         union = [(n, types.get(n, T.StringType())) for n in fields]
     parts = unframe("value", framing)
     sid = parts["schema_id"]
@@ -134,7 +148,48 @@ def decode_messages(messages: DataFrame, registry: DataFrame, framing: str = "st
     framed = distinct_messages(messages).select(
         "topic", "partition", "offset", "timestamp", *raw,
         sid.alias("schema_id"), parts["body"].alias("body"), parts["error"].alias("error"))
-    return decode_bodies(framed, schemas, union)
+    return decode_bodies(framed, schemas, union, wanted=wanted)
+
+
+def upgrade_messages(messages: DataFrame, registry: DataFrame, newest: RegisteredSchema) -> DataFrame:
+    """topic, partition, offset, value, reason, upgraded and new_value per distinct message.
+
+    A valid message under another schema than ``newest`` is encoded anew under that one,
+    with its defaults in new fields; one that is under it already keeps its value.
+    """
+    import pyarrow as pa
+
+    ship_package(messages.sparkSession)
+    schemas = collect_registry(registry)
+    texts = {sid: s.text for sid, s in schemas.items() if s.problem is None}
+    invalid = set(schemas) - set(texts)
+    parts = unframe("value", "standard")
+    framed = distinct_messages(messages).select("topic", "partition", "offset", "value",
+                                                parts["schema_id"].alias("schema_id"), parts["error"].alias("error"))
+    head = b"\0" + newest.id.to_bytes(4, "big")
+
+    def run(batches):
+        decoders = {sid: avro.fitted_decoder(avro.parse_schema(text), newest.parsed) for sid, text in texts.items()}
+        encode = avro.record_encoder(newest.parsed)
+
+        def one(value, sid, error):
+            if error or sid not in decoders:
+                return error or ("invalid_schema" if sid in invalid else "unknown_schema_id"), None, None
+            values, problem = decoders[sid](value[5:])
+            if problem:
+                return problem, None, None
+            return "ok", sid != newest.id, value if sid == newest.id else head + encode(values)
+
+        for batch in batches:
+            rows = [one(*r) for r in zip(*(batch[c].to_pylist() for c in ("value", "schema_id", "error")))]
+            reason, upgraded, value = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in ("topic", "partition", "offset", "value")), pa.array(reason, pa.string()),
+                 pa.array(upgraded, pa.bool_()), pa.array(value, pa.binary())],
+                ["topic", "partition", "offset", "value", "reason", "upgraded", "new_value"])
+
+    return framed.mapInArrow(run, "topic string, partition int, offset bigint, value binary, reason string, "
+                                  "upgraded boolean, new_value binary")
 
 
 def reject_report(decoded: DataFrame) -> DataFrame:
@@ -273,16 +328,16 @@ def max_id(table: DataFrame | None, column: str = "id") -> int:
     return int(row["m"] or 0)
 
 
-def load_rows(decoded_valid: DataFrame, base_id: int) -> DataFrame:
+def load_rows(decoded_valid: DataFrame, base_id: int,
+              fields: list[tuple[str, T.DataType]] = TARGET_FIELDS) -> DataFrame:
     """Target rows for valid decoded messages, ids dense above ``base_id``."""
     cols = decoded_valid.columns
     rows = decoded_valid.select(
-        *[(F.col(n) if n in cols else F.lit(None)).cast(dt).alias(n) for n, dt in TARGET_FIELDS],
+        *[(F.col(n) if n in cols else F.lit(None)).cast(dt).alias(n) for n, dt in fields],
         F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"))
     numbered = dense_number(rows, ["src_topic", "src_partition", "src_offset"], alias="_i")
-    return numbered.select((F.lit(base_id) + F.col("_i")).cast("bigint").alias("id"),
-                           *LOAD_COLUMNS[1:])
+    return numbered.select((F.lit(base_id) + F.col("_i")).cast("bigint").alias("id"), *rows.columns)
 
 
 def load_reconcile(valid: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -75,6 +75,11 @@ def collect_registry(registry: DataFrame) -> dict[int, RegisteredSchema]:
     return out
 
 
+def given_schema(text: str, schema_id: int = 0) -> RegisteredSchema:
+    """A schema that the caller brings instead of the registry; fails when it isn't valid Avro."""
+    return RegisteredSchema(schema_id, text, avro.parse_schema(text), None)
+
+
 def schema_for_topic(registry: DataFrame, topic: str) -> RegisteredSchema:
     """The newest schema of subject ``<topic>-value``; fails naming the subject."""
     subject = f"{topic}-value"

@@ -77,6 +77,26 @@ SELECT * FROM line_messages UNION ALL SELECT * FROM record_messages
 UNION ALL SELECT * FROM connect_messages
 """
 
+def consumer_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that wait for the text topic's drain or for the record topics' loads."""
+    columns = ["topic", "partition", "offset", "timestamp"]
+    messages = [read_table(spark, tables_dir, t).select(columns) for t in ("line_messages", "record_messages")]
+    commits = [read_table(spark, tables_dir, t) for t in ("drain_commits", "load_commits")]
+    return health.consumer_lag(messages[0].unionByName(messages[1]), commits[0].unionByName(commits[1]))
+
+
+CONSUMER_LAG_SQL = """
+WITH stored AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM line_messages
+                UNION SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM record_messages),
+     last AS (SELECT topic, "partition", arg_max(last_offset, batch_id) AS committed_offset
+              FROM (SELECT * FROM drain_commits UNION ALL SELECT * FROM load_commits) GROUP BY ALL),
+     joined AS (SELECT *, coalesce("offset" > committed_offset, true) AS waits
+                FROM stored LEFT JOIN last USING (topic, "partition"))
+SELECT topic, "partition", committed_offset, max("offset") AS end_offset,
+       count(*) FILTER (waits) AS lag, min("timestamp") FILTER (waits) AS waiting_since
+FROM joined GROUP BY topic, "partition", committed_offset
+"""
+
 OFFSET_GAPS_SQL = f"""
 SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end,
        "offset" - prev - 1 AS missing

@@ -18,25 +18,13 @@ from pyspark.sql import types as T
 from eventflow.functions import avro
 from eventflow.sources.tables import path_exists, write_once
 
-_AVRO_TO_SPARK = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(),
-                  "boolean": T.BooleanType(), "float": T.FloatType(), "double": T.DoubleType(),
-                  "bytes": T.BinaryType()}
-
-
 def columns_for_schema(schema) -> T.StructType:
     """id bigint not null, then one column per top-level record field."""
     fields = [T.StructField("id", T.LongType(), False)]
     for f in avro.record_fields(schema):
-        base, nullable = avro.non_null_branch(f["type"])
-        kind = avro.type_name(base)
-        if kind == "enum":
-            dt = T.StringType()
-        elif kind == "fixed":
-            dt = T.BinaryType()
-        elif kind in _AVRO_TO_SPARK:
-            dt = _AVRO_TO_SPARK[kind]
-        else:
-            raise avro.AvroSchemaError(f"field {f['name']!r} of type {kind} has no column type")
+        dt, nullable = avro.spark_type(f["type"])
+        if dt == T.NullType():
+            raise avro.AvroSchemaError(f"field {f['name']!r} of type null has no column type")
         fields.append(T.StructField(f["name"], dt, nullable))
     return T.StructType(fields)
 

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from eventflow.operators import reports
 from eventflow.operators.text import COUNT, TOKEN
 from eventflow.session import new_run_dir
-from eventflow.sources.tables import stream_table, table_path
+from eventflow.sources.tables import read_table, stream_parquet, stream_table, table_path
+from eventflow.sources.topics import MESSAGE_SCHEMA
 from eventflow.plans import text_jobs
+from eventflow.plans.registry import COLOR_RECORD_SCHEMA
 from eventflow.streaming import relay, token_report as tr
+from eventflow.streaming.loads import load_topic
 
 
 def _token_report_run(spark: SparkSession, tables_dir: str, runs: int = 1) -> str:
@@ -105,8 +108,6 @@ def post_stream_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _record_load(spark: SparkSession, tables_dir: str, replay_safe: bool, runs: int = 1) -> DataFrame:
-    from eventflow.sources.tables import read_table
-    from eventflow.streaming.loads import load_topic
     out = new_run_dir(spark, "record-load")
     registry = read_table(spark, tables_dir, "schema_versions")
     existing = read_table(spark, tables_dir, "loaded_colors")
@@ -129,10 +130,40 @@ def record_load_replay_safe_job(spark: SparkSession, tables_dir: str) -> DataFra
     return _record_load(spark, tables_dir, replay_safe=True)
 
 
+def topic_to_table_job(spark: SparkSession, tables_dir: str, topic: str = "colors") -> DataFrame:
+    """Load a record topic into a table with the columns of the topic's newest schema."""
+    out = new_run_dir(spark, "topic-load")
+    rows = load_topic(spark, table_path(tables_dir, "record_messages"), read_table(spark, tables_dir, "schema_versions"),
+                      f"{out}/target", f"{out}/work", f"{out}/checkpoint", topic, follow_schema=True)
+    return rows.drop("src_topic")
+
+
+def headerless_load_job(spark: SparkSession, tables_dir: str, topic: str = "avrobare",
+                        schema: str = COLOR_RECORD_SCHEMA) -> DataFrame:
+    """Load a topic whose values are records without a header, all under one given schema."""
+    out = new_run_dir(spark, "headerless-load")
+    return load_topic(spark, table_path(tables_dir, "bare_messages"), None, f"{out}/target", f"{out}/work",
+                      f"{out}/checkpoint", topic, schema=schema, existing=read_table(spark, tables_dir, "loaded_colors"))
+
+
+def relay_roundtrip_job(spark: SparkSession, tables_dir: str, topic: str = "connect-test") -> DataFrame:
+    """Every relay line sent through the envelope source and sink, compared with what comes out."""
+    out = new_run_dir(spark, "relay-roundtrip")
+    relay.line_source(spark, stream_table(spark, tables_dir, "relay_lines"), topic, f"{out}/topic",
+                      f"{out}/source-checkpoint", wrap=True)
+    relay.envelope_sink(stream_parquet(spark, f"{out}/topic", MESSAGE_SCHEMA), f"{out}/sink", f"{out}/sink-checkpoint")
+    place = ["partition", "offset"]
+    sent = spark.read.parquet(f"{out}/topic_published").select("file", "line_no", *place)
+    received = spark.read.parquet(f"{out}/sink/lines_table").select(*place, F.col("line").alias("received"))
+    lines = read_table(spark, tables_dir, "relay_lines")
+    return (lines.join(sent.join(received, place, "left"), ["file", "line_no"], "left")
+                 .select("file", "line_no", F.octet_length("line").cast("bigint").alias("sent_bytes"), "received",
+                         F.coalesce(F.col("received") == F.col("line"), F.lit(False)).alias("same")))
+
+
 def topic_publish_job(spark: SparkSession, tables_dir: str, partitions: int = 10) -> DataFrame:
     """Publish relay lines into the text topic after each partition's current end."""
     from eventflow.sources.publish import append_to_topic
-    from eventflow.sources.tables import read_table
     out = new_run_dir(spark, "topic-publish")
     lines = read_table(spark, tables_dir, "relay_lines")
     existing = read_table(spark, tables_dir, "line_messages").where("topic = 'sparktest'")
@@ -160,7 +191,6 @@ def line_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay lines wrapped in the connector envelope and unwrapped again."""
-    from eventflow.sources.tables import read_table
     lines = read_table(spark, tables_dir, "relay_lines")
     wrapped = lines.select("file", "line_no", "line", relay.envelope(F.col("line")).alias("value"))
     return relay.unwrap_envelopes(wrapped).select(

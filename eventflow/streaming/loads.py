@@ -11,6 +11,11 @@ stream starts.
 * replay-safe mode: the batch is staged first, and only messages whose
   (topic, partition, offset) is not yet in the target are inserted.
 
+With ``follow_schema`` the rows have the fields of the topic's newest schema
+instead of the three colour fields: a record that lacks one takes its
+default, and is rejected if there is none.  With ``schema`` values carry no
+header, and all are decoded under that schema.
+
 ``existing`` is an optional frame of rows already in the target but stored
 elsewhere (an earlier loader's table); it takes part in the id numbering and
 in the replay-safe check.
@@ -24,7 +29,7 @@ from pyspark.sql import types as T
 
 from eventflow.plans import records
 from eventflow.plans.record_jobs import table_create
-from eventflow.plans.registry import collect_registry
+from eventflow.plans.registry import collect_registry, given_schema, schema_for_topic
 from eventflow.sources import target
 from eventflow.sources.tables import stream_parquet
 from eventflow.sources.topics import COORDINATES, MESSAGE_SCHEMA, for_topic
@@ -33,12 +38,20 @@ from eventflow.streaming.runner import persisted, read_batch, run_batches, run_i
 SRC = ["src_topic", "src_partition", "src_offset"]
 
 
-def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target_path: str,
+def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame | None, target_path: str,
                work: str, checkpoint: str, topic: str = "avrofix", framing: str = "standard",
-               replay_safe: bool = False, existing: DataFrame | None = None) -> DataFrame:
+               replay_safe: bool = False, existing: DataFrame | None = None,
+               follow_schema: bool = False, schema: str | None = None) -> DataFrame:
     """Run one load; returns the rows this run appended."""
-    table_create(spark, registry, topic, target_path)
-    schemas = collect_registry(registry)
+    own = given_schema(schema) if schema else None
+    if own:
+        framing, schemas = "none", {own.id: own}
+        target.create_table(spark, target_path, target.columns_for_schema(own.parsed))
+    else:
+        table_create(spark, registry, topic, target_path)
+        schemas = collect_registry(registry)
+    wanted = schema_for_topic(registry, topic) if follow_schema else None
+    fields = records.schema_columns(wanted) if wanted else records.TARGET_FIELDS
     first_batch: dict[str, int] = {}
     stream = for_topic(stream_parquet(spark, topic_path, MESSAGE_SCHEMA), topic) \
         .dropDuplicates(COORDINATES)
@@ -57,8 +70,8 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
     def handle(batch: DataFrame, batch_id: int) -> None:
         first_batch.setdefault("id", batch_id)
         decoded = records.decode_messages(batch, registry, framing,
-                                          fields=["testing", "favorite_color", "favorite_number"],
-                                          schemas=schemas)
+                                          fields=[n for n, _ in fields], schemas=schemas,
+                                          default_schema_id=own and own.id, wanted=wanted)
         with persisted(decoded) as d:
             write_batch(records.rejects(d), f"{work}/rejects", batch_id)
             valid = d.where(F.col("reason") == "ok")
@@ -70,12 +83,12 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame, target
                     F.col("src_offset").alias("offset"))
                 valid = staged.join(known, COORDINATES, "left_anti")
             base = records.max_id(current_rows(batch_id))
-            rows = records.load_rows(valid, base)
+            rows = records.load_rows(valid, base, fields)
             target.write_batch_rows(target_path, run_id(spark), batch_id, target.columns_named(rows, row_schema))
 
     load = run_batches(stream, handle, checkpoint).id
     if "id" not in first_batch:
-        return spark.createDataFrame([], row_schema).select(*records.LOAD_COLUMNS)
+        return spark.createDataFrame([], row_schema).select("id", *[n for n, _ in fields], *SRC)
     appended = target.read_rows(spark, target_path).where(
         (F.col("load") == F.lit(load)) & (F.col("batch_id") >= F.lit(first_batch["id"])))
-    return appended.select(*records.LOAD_COLUMNS)
+    return appended.select("id", *[n for n, _ in fields], *SRC)

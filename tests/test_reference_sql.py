@@ -8,6 +8,7 @@ from tests.oracle_util import assert_same, duck
 
 CASES = [
     (text_jobs.sliding_token_counts_job, text_jobs.SLIDING_TOKEN_COUNTS_SQL),
+    (topic_jobs.consumer_lag_job, topic_jobs.CONSUMER_LAG_SQL),
     (text_jobs.sort_desc_job, text_jobs.SORT_DESC_SQL),
     (text_jobs.batch_sql_job, text_jobs.BATCH_SQL_SQL),
     (topic_jobs.message_text_job, topic_jobs.MESSAGE_TEXT_SQL),
