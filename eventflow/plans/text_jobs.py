@@ -95,17 +95,6 @@ def approx_line_length_quantiles_job(spark: SparkSession, tables_dir: str) -> Da
     return sketches.length_quantiles_per_hour(_lines(spark, tables_dir))
 
 
-def batch_reports(counts: DataFrame, group: str = "batch_start", n_top: int = 5,
-                  n_preview: int = 10) -> dict[str, DataFrame]:
-    """The per-batch reports over a (batch, token, num) table."""
-    return {
-        "top_faves": reports.top_values_per_group(counts, group, n_top),
-        "group_count": counts.groupBy(group, text.TOKEN).agg(F.count(text.COUNT).alias("count")),
-        "totals": reports.totals_per_group(counts, group),
-        "preview": reports.head_per_group(counts, group, n_preview),
-    }
-
-
 # Reference SQL (DuckDB) stating what the text-topic jobs return, used by the
 # tests to check them.  Tables are registered as views under their names.
 

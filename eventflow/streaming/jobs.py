@@ -30,7 +30,13 @@ def _token_report_run(spark: SparkSession, tables_dir: str, runs: int = 1) -> st
 
 
 def token_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.merged_counts(spark, _token_report_run(spark, tables_dir))
+    """Token counts of every 10-second interval; the intervals' reports are written beside them."""
+    out = _token_report_run(spark, tables_dir)
+    tr.merged_counts(spark, out).write.parquet(f"{out}/intervals")
+    counts = spark.read.parquet(f"{out}/intervals")
+    for name, report in tr.interval_reports(counts).items():
+        report.write.parquet(f"{out}/reports/{name}")
+    return counts
 
 
 def token_report_top_faves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,9 +204,12 @@ def json_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top-five report each micro-batch of the token report wrote."""
-    out = _token_report_run(spark, tables_dir)
-    return spark.read.parquet(f"{out}/top_faves").select("batch_id", "batch_start", "position", "fave")
+    """Every interval's reports in one table: its total, distinct tokens and top five."""
+    parts = tr.interval_reports(tr.merged_counts(spark, _token_report_run(spark, tables_dir)))
+    top = parts["top_faves"].groupBy("batch_start").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "fave"))), lambda t: t["fave"]).alias("top_faves"))
+    tokens = parts["group_count"].groupBy("batch_start").agg(F.count(F.lit(1)).alias("tokens"))
+    return parts["totals"].join(tokens, "batch_start").join(top, "batch_start")
 
 
 # Reference SQL (DuckDB) for what the streams write once all input is used.

@@ -8,12 +8,12 @@ micro-batch is still dropped.  Each micro-batch then
 * sets aside values that are not valid UTF-8 (reject table with coordinates,
   raw value and reason) and records accepted coordinates,
 * counts tokens per 10-second interval of the message timestamp,
-* writes the micro-batch's three reports (top five, group counts, total) and
-  a metrics row with good and rejected counts.
+* writes a metrics row with good and rejected counts.
 
 Counts per interval are kept as per-batch partial counts and summed when
 read, so an interval split over several micro-batches (late messages, any
-split of the input) still gives the counts of the whole interval.
+split of the input) still gives the counts of the whole interval.  The
+interval's three reports (top five, group counts, total) are made from these sums.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Window
 from eventflow.functions.columns import bucket_start, is_valid_utf8, utf8_text
 from eventflow.operators import reports, text
 from eventflow.sources.topics import COORDINATES, for_topic
-from eventflow.streaming.runner import persisted, read_batch, run_batches, write_batch
+from eventflow.streaming.runner import persisted, run_batches, write_batch
 
 BATCH_SECONDS = 10.0
 
@@ -44,8 +44,7 @@ class ReportPaths:
 
 def token_report_stream(spark: SparkSession, messages_stream: DataFrame, out_dir: str,
                         checkpoint: str, topic: str | None = "sparktest",
-                        batch_seconds: float = BATCH_SECONDS, n_top: int = 5,
-                        n_preview: int = 10, available_now: bool = True):
+                        batch_seconds: float = BATCH_SECONDS, available_now: bool = True):
     """Run the token report; outputs land in folders under ``out_dir``."""
     paths = ReportPaths(out_dir)
     stream = for_topic(messages_stream, topic).dropDuplicates(COORDINATES)
@@ -62,11 +61,6 @@ def token_report_stream(spark: SparkSession, messages_stream: DataFrame, out_dir
                                  F.explode(F.split(utf8_text("value"), " ", -1)).alias(text.TOKEN))
             counts = text.count_tokens(tokens, by=["batch_start"])
             write_batch(counts, paths.counts, batch_id)
-            written = read_batch(b.sparkSession, paths.counts, batch_id)
-            write_batch(reports.top_values_per_group(written, "batch_start", n_top), paths.top_faves, batch_id)
-            write_batch(reports.group_count(written, text.TOKEN, text.COUNT).withColumn(
-                "batch_id", F.lit(batch_id)), paths.group_count, batch_id)
-            write_batch(reports.totals_per_group(written, "batch_start"), paths.totals, batch_id)
             metrics = b.agg(F.count(F.when(valid, 1)).alias("good"),
                             F.count(F.when(~valid, 1)).alias("rejected"))
             write_batch(metrics, paths.metrics, batch_id)
@@ -81,6 +75,13 @@ def merged_counts(spark: SparkSession, out_dir: str) -> DataFrame:
                  .agg(F.sum(text.COUNT).cast("bigint").alias(text.COUNT)))
 
 
+def interval_reports(counts: DataFrame, n_top: int = 5) -> dict[str, DataFrame]:
+    """The top-five, group-count and total report of every interval in ``counts``."""
+    groups = counts.groupBy("batch_start", text.TOKEN).agg(F.count(text.COUNT).alias("count"))
+    return {"top_faves": reports.top_values_per_group(counts, "batch_start", n_top), "group_count": groups,
+            "totals": reports.totals_per_group(counts, "batch_start")}
+
+
 def whole_topic_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return (merged_counts(spark, out_dir).groupBy(text.TOKEN)
             .agg(F.sum(text.COUNT).cast("bigint").alias(text.COUNT)))

@@ -36,6 +36,16 @@ def test_token_report_restart_equals_batch(spark, small):
     stream = stream_parquet(spark, src, MESSAGE_SCHEMA, max_files_per_trigger=1)
     tr.token_report_stream(spark, stream, out, ckpt)
     tr.token_report_stream(spark, stream_parquet(spark, src, MESSAGE_SCHEMA), out, ckpt)
+    # Intervals are split between the two files, and each still has one report.
+    tokens = {}
+    for r in text.window_token_counts(lines).collect():
+        tokens.setdefault(r["window_start"], {})[r[text.TOKEN]] = r[text.COUNT]
+    made = {k: v.collect() for k, v in tr.interval_reports(tr.merged_counts(spark, out)).items()}
+    assert sorted(tuple(r) for r in made["totals"]) == sorted((b, sum(c.values())) for b, c in tokens.items())
+    assert sorted(tuple(r) for r in made["group_count"]) == sorted((b, t, 1) for b, c in tokens.items() for t in c)
+    tops = [(b, i, t.upper()) for b, c in tokens.items()
+            for i, t in enumerate(sorted(c, key=str.encode, reverse=True)[:5], 1)]
+    assert sorted(tuple(r) for r in made["top_faves"]) == sorted(tops)
     got = _as_dict(tr.whole_topic_counts(spark, out), [text.TOKEN], text.COUNT)
     want = _as_dict(text.token_counts(lines), [text.TOKEN], text.COUNT)
     assert got == want
