@@ -200,7 +200,7 @@ BUCKETED_MIN_EDGES = 50_000_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 500,
+             tol: float = 1e-10,
              co_partition: bool | None = None) -> DataFrame:
     """node, rank; ranks sum to 1.
 
@@ -214,6 +214,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     aggregate per iteration yields both the change and the dangling mass for
     the next iteration.
     """
+    import itertools
     import uuid
 
     from eventflow.session import new_run_dir, shuffle_partitions
@@ -244,7 +245,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                       .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                               F.lit(1.0 / n).alias("rank")), "node", "ranks_0")
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")).collect()[0]["d"] or 0.0
-    for i in range(1, max_iter + 1):
+    # Each round shrinks the change by the damping at least, so this ends.
+    for i in itertools.count(1):
         incoming = (links.join(ranks.select(F.col("node").alias("a"), "rank"), "a")
                          .groupBy("b").agg(F.sum(F.col("rank") * F.col("share")).alias("inc")))
         base = (1.0 - damping) / n + damping * dangling / n
