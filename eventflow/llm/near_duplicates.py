@@ -9,7 +9,9 @@ selects, so similar sets keep meeting while others part.
 Small nodes are compared exhaustively: signatures rule pairs out with a wide
 margin, and the full sets decide.  Within a node, sets that are already
 connected aren't compared again, so a group of copies yields a spanning
-forest and not all of its pairs.
+forest and not all of its pairs.  A node that stays large is first compared
+with its most typical set, which connects the copies of one original; then
+whatever is still apart is compared with all of the node.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ SIGNATURE = 64
 TREES, LONG_TREES, BRANCHES, VALUES = 8, 16, 4, 3
 #: How often a node is branched before its members are compared in parts.
 DEPTH = 2
-#: Most sets that one node compares.
-NODE_SETS = 64
+#: Most sets that one node compares, and about how many of a larger node's sets are compared with as many others at once.
+NODE_SETS, CELL_SETS = 64, 256
 #: Signatures must agree within so many standard deviations of the wanted similarity.
 MARGIN = 4.5
 
@@ -111,9 +113,20 @@ def _long_paths(sets: DataFrame) -> DataFrame:
                 .select("tree", F.xxhash64("tree", *picks).alias("node"), "row_key"))
 
 
-def compared_nodes(sets: DataFrame) -> DataFrame:
-    """(tree, node, row_key) with 2 to about ``NODE_SETS`` members for each node.
+def _typical_sets(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """node and hub, the member that agrees best with the commonest signature values of the node."""
+    members = large.select("node", "row_key", "size").join(sets, "row_key")
+    some = members.where(F.pmod(F.xxhash64("row_key", "node"), F.ceil(F.col("size") / NODE_SETS)) == 0)
+    common = some.groupBy("node").agg(F.array(*[F.mode(F.get("values", F.lit(i))) for i in range(SIGNATURE)]).alias("common"))
+    agreeing = sum((F.get("values", F.lit(i)) == F.get("common", F.lit(i))).cast("int") for i in range(SIGNATURE))
+    best = F.max(F.struct(agreeing.alias("agreeing"), "row_key")).alias("best")
+    return members.join(common, "node").groupBy("node").agg(best).select("node", F.col("best.row_key").alias("hub"))
 
+
+def compared_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tree, node, row_key) with 2 to about ``NODE_SETS`` members for each node, and the same of the nodes that stay large.
+
+    The first result holds the large nodes too, in parts that share the node's most typical set.
     ``sets`` holds row_key and values, one row per distinct set.
     """
     roots = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), F.get("values", F.lit(t)))
@@ -121,7 +134,7 @@ def compared_nodes(sets: DataFrame) -> DataFrame:
     members = sets.select(roots, "row_key").select("n.tree", "n.node", "row_key")
     small = []
     for level in range(DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("row_key").alias("first"))
+        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
         sized = stored(members.join(sizes.where("size > 1"), "node"), f"path-nodes-{level}")
         small.append(sized.where(F.col("size") <= NODE_SETS).select("tree", "node", "row_key"))
         large = sized.where(F.col("size") > NODE_SETS)
@@ -129,16 +142,37 @@ def compared_nodes(sets: DataFrame) -> DataFrame:
             members = _long_paths(sets.join(large.select("row_key").distinct(), "row_key"))
         elif level < DEPTH:
             members = _branch(large.select("tree", "node", "row_key").join(sets, "row_key"), level + 1)
-    # What stays large is a dense group.  It is compared in parts that share
-    # the group's first set, and every tree cuts the parts anew.
+    # What stays large is a dense group.  Every part of it holds the typical set, so all of its copies are connected.
     parts = F.ceil(F.col("size") / (NODE_SETS // 2))
-    part = F.when(F.col("row_key") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(
+    part = F.when(F.col("row_key") == F.col("hub"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("row_key", "node"), parts)))
-    dense = (large.select("tree", "node", "row_key", F.explode(part).alias("part"))
+    nodes = (large.join(_typical_sets(large, sets), "node", "left").select("tree", "node", "row_key", F.explode(part).alias("part"))
                   .select("tree", F.xxhash64("node", "part").alias("node"), "row_key"))
     for rows in small:
-        dense = dense.unionByName(rows)
-    return dense
+        nodes = nodes.unionByName(rows)
+    return nodes, large.select("tree", "node", "row_key")
+
+
+def unlinked_cells(large: DataFrame) -> DataFrame:
+    """Cells (tree, node, row_key, component) in which all unconnected pairs of each large node meet.
+
+    ``large`` has the same columns.  The members outside a node's largest component are cut into parts that
+    meet each other and the parts of that component, so a connected node has no cells.
+    """
+    counts = large.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    nodes = (counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+                   .where(F.col("size") > F.col("main.n"))
+                   .select("node", F.col("main.component").alias("main"),
+                           F.ceil((F.col("size") - F.col("main.n")) / CELL_SETS).alias("apart"),
+                           F.ceil(F.col("main.n") / CELL_SETS).alias("linked")))
+    waits, dealt = F.col("component") != F.col("main"), F.xxhash64("row_key")
+    part = F.when(waits, F.pmod(dealt, F.col("apart"))).otherwise(F.col("apart") + F.pmod(dealt, F.col("linked")))
+    others = F.when(waits, F.col("apart") + F.col("linked")).otherwise(F.col("apart"))
+    return (large.join(nodes, "node")
+                 .select("tree", "node", "row_key", "component", part.alias("part"),
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("other"))
+                 .select("tree", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"),
+                         "row_key", "component"))
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -157,12 +191,12 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def likely_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Rows of ``members`` whose signature comes near that of another set in the node."""
+    """Rows of ``members`` whose signature comes near that of another component's set in the node."""
     least = similarity - MARGIN * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
-            node = table["node"].to_numpy()
+            node, component = table["node"].to_numpy(), table["component"].to_numpy()
             values = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE)
             near = np.zeros(len(node), bool)
             rows, step = np.arange(len(node)), 0
@@ -172,15 +206,16 @@ def likely_members(members: DataFrame, sets: DataFrame, similarity: float) -> Da
                 rows = rows[node[rows] == node[rows + step]]
                 if not len(rows):
                     break
-                for at in range(0, len(rows), 65536):
-                    some = rows[at:at + 65536]
+                apart = rows[component[rows] != component[rows + step]]
+                for at in range(0, len(apart), 65536):
+                    some = apart[at:at + 65536]
                     hit = some[(values[some] == values[some + step]).mean(axis=1) >= least]
                     near[hit] = near[hit + step] = True
-            yield from table.select(["tree", "node", "row_key"]).filter(pa.array(near)).to_batches()
+            yield from table.select(["tree", "node", "row_key", "component"]).filter(pa.array(near)).to_batches()
 
-    return (members.join(sets, "row_key").select("tree", "node", "row_key", "values")
+    return (members.join(sets, "row_key").select("tree", "node", "row_key", "component", "values")
                    .repartition("node").sortWithinPartitions("node")
-                   .mapInArrow(run, "tree int, node bigint, row_key bigint"))
+                   .mapInArrow(run, "tree int, node bigint, row_key bigint, component bigint"))
 
 
 # ------------------------------------------------------------------ exact links
@@ -194,6 +229,24 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def _similar_pairs(known: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each two of many sets are similar, from the product of their membership matrix with itself."""
+    sizes = np.array([len(s) for s in known])
+    found, at, holding = np.unique(np.concatenate(known), return_inverse=True, return_counts=True)
+    owner, place = np.repeat(np.arange(len(known)), sizes), np.cumsum(holding > 1) - 1
+    often = holding[at] > 1  # what only one set holds is shared with none
+    owner, at = owner[often], place[at[often]]
+    order = np.argsort(at, kind="stable")
+    owner, at = owner[order], at[order]
+    shared = np.zeros((len(known), len(known)), np.int64)
+    for low in range(0, int(at[-1]) + 1 if len(at) else 0, 4096):  # bounds the memory of very long texts
+        some = slice(*np.searchsorted(at, [low, low + 4096]))
+        holds = np.zeros((len(known), 4096), np.float32)
+        holds[owner[some], at[some] - low] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
 def exact_links(members: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
     """(a, b) links that connect each node's sets as far as their exact similarity allows.
 
@@ -207,6 +260,16 @@ def exact_links(members: DataFrame, full_sets: DataFrame, percent: int) -> DataF
             links: list[tuple[int, int]] = []
             for rows in np.split(np.arange(len(node)), np.flatnonzero(np.diff(node)) + 1):
                 group = {i: groups[i] for i in rows.tolist()}
+                if len(rows) > NODE_SETS:
+                    own = np.array(list(group.values()))
+                    near = _similar_pairs([known[i] for i in group], percent) & (own[:, None] != own)
+                    for a, b in np.argwhere(np.triu(near)).tolist():
+                        a, b = int(rows[a]), int(rows[b])
+                        if group[a] != group[b]:
+                            links.append((keys[a], keys[b]))
+                            old, new = group[b], group[a]
+                            group = {i: new if g == old else g for i, g in group.items()}
+                    continue
                 waiting = list(group)
                 while waiting:
                     a = waiting.pop(0)
@@ -261,21 +324,30 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = stored(rows.join(classes.select("row_key"), "row_key").select("row_key", "doc_id", "set_id", "values"),
                   "distinct-sets")
     values = sets.select("row_key", "values")
-    members = stored(likely_members(compared_nodes(values), values, percent / 100), "likely-members")
-    wanted = sets.join(members.select("row_key").distinct(), "row_key").select("row_key", "doc_id", "set_id")
+    nodes, large = compared_nodes(values)
+    members = stored(likely_members(nodes.withColumn("component", F.col("row_key")), values, percent / 100), "likely-members")
+    # A set that is near none in its part of a large node can be near one in another part.
+    compared = members.select("row_key").unionByName(large.select("row_key")).distinct()
+    wanted = sets.join(compared, "row_key").select("row_key", "doc_id", "set_id")
     full = stored(_full_sets(docs, wanted, width).groupBy("row_key").agg(F.first("shingles").alias("shingles")),
                   "full-sets")
 
     # The first tree connects most groups; the others compare only what it left apart.
-    first = members.where("tree = 0").withColumn("component", F.col("row_key"))
+    first = members.where("tree = 0")
     links = stored(exact_links(first, full, percent), "links")
     found = _components(sets, links)
-    later = (members.where("tree > 0").join(found, "row_key", "left")
+    later = (members.where("tree > 0").drop("component").join(found, "row_key", "left")
                     .withColumn("component", F.coalesce("component", "row_key")))
     apart = later.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     later = later.join(apart.select("node"), "node")
     links = links.unionByName(stored(exact_links(later, full, percent), "links"))
     found = _components(sets, links)
+    # Large nodes were compared in parts; what these left apart meets all the rest of the node.
+    large = large.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
+    cells = stored(likely_members(unlinked_cells(large), values, percent / 100), "unlinked-cells")
+    last = stored(exact_links(cells, full, percent), "links")
+    if not last.isEmpty():
+        found = _components(sets, links.unionByName(last))
 
     labels = classes.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
     smallest = labels.groupBy("component").agg(F.min("smallest").alias("component_id"))

@@ -72,3 +72,35 @@ def test_no_documents_and_repeated_rows(spark):
         spark.createDataFrame([(4, "a b c"), (4, "a b c"), (None, "a b c"), (9, None)], schema)).collect()
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id, r.kept) for r in rows) == [
         ("4", 1, 4, True), ("4", 1, 4, True), ("9", 0, 9, True), ("None", 1, 4, False)]
+
+
+def test_copies_that_only_resemble_their_original_stay_together(spark):
+    rng = random.Random(5)
+    original = [f"w{k}" for k in range(100)]
+    docs = [" ".join(original)]
+    for k in range(1500):  # made-up copies, each with two other words changed
+        copy = list(original)
+        for at in rng.sample(range(5, 95), 2):
+            copy[at] = f"x{k}-{at}"
+        docs.append(" ".join(copy))
+    rng.shuffle(docs)
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert {r.component_id for r in rows.collect()} == {0}
+
+
+def test_large_groups_without_a_common_original_match_brute_force(spark):
+    rng = random.Random(9)
+    template = [f"w{k}" for k in range(100)]
+    docs = []
+    for k in range(300):  # made-up pages of one template, most of them unlike each other, and some copies of them
+        page = list(template)
+        for at in rng.sample(range(100), 3):
+            page[at] = f"x{k}-{at}"
+        docs.append(" ".join(page))
+        if k % 3 == 0:
+            page[rng.randrange(100)] = f"y{k}"
+            docs.append(" ".join(page))
+    rng.shuffle(docs)
+    docs = list(enumerate(docs))
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(docs, 5, 80)
