@@ -1,11 +1,12 @@
 """License notices by an exact set-similarity join with templates.
 
-A block of text (a line) matches a template when it holds at least a given
-share of the template's distinct words.  Template words are ordered by their
-frequency over all documents.  A matching block must hold one of a template's
-few rarest words (prefix filter), must be long enough (length filter), and
-must still be able to reach the share from where that word stands in the order
-(positional filter); only then is the overlap counted.  License names
+A window of about a template's length, wherever lines break, matches the
+template when it holds at least a given share of its distinct words.  Template
+words are ordered by their frequency over all documents.  A text with a match
+must hold one of a template's few rarest words (prefix filter), must be long
+enough (length filter), and must still be able to reach the share from where
+that word stands in the order (positional filter); only then are its windows
+counted.  License names
 are templates whose words must all be there, in a row and anywhere in the text.
 """
 
@@ -44,12 +45,14 @@ NOTICES = {
 
 @dataclass
 class Template:
-    """Distinct words, rarest first, of which ``least`` must stand in a block."""
+    """Distinct words, rarest first, of which ``least`` must stand within ``window`` words."""
 
     label: str
     words: list[bytes]
     least: int
+    window: int
     phrase: list[bytes] = field(default_factory=list)  # set: all words, in a row
+    pairs: set[tuple[bytes, bytes]] = field(default_factory=set)  # neighbours in the notice
 
     @property
     def prefix(self) -> list[bytes]:
@@ -64,10 +67,12 @@ def build_templates(names: dict[str, str], notices: dict[str, str], share: float
     found = []
     for text, label in names.items():
         phrase = alnum_words(text.encode())
-        found.append(Template(label, ordered(phrase), len(set(phrase)), phrase))
+        found.append(Template(label, ordered(phrase), len(set(phrase)), len(phrase), phrase))
     for text, label in notices.items():
-        words = ordered(alnum_words(text.encode()))
-        found.append(Template(label, words, math.ceil(share * len(words) - 1e-9)))
+        every = alnum_words(text.encode())
+        words = ordered(every)
+        found.append(Template(label, words, math.ceil(share * len(words) - 1e-9), math.ceil(len(every) / share),
+                              pairs=set(zip(every, every[1:]))))
     return found
 
 
@@ -93,6 +98,39 @@ def block_share(template: Template, block: set[bytes]) -> float:
     return shared / len(template.words) if shared >= template.least else 0.0
 
 
+def matching_windows(template: Template, words: list[bytes]) -> list[tuple[int, int, int, int]]:
+    """(shared words, shared neighbours, first, last) of the windows of ``words`` that hold enough of the template."""
+    wanted, inside, found = set(template.words), Counter(), []
+    hits = [i for i, w in enumerate(words) if w in wanted]
+    low = 0
+    for last in hits:
+        inside[words[last]] += 1
+        # Repeated words at the start add nothing, so the window ends up as short as it can be.
+        while last - hits[low] >= template.window or inside[words[hits[low]]] > 1:
+            first = words[hits[low]]
+            inside[first] -= 1
+            if not inside[first]:
+                del inside[first]
+            low += 1
+        if len(inside) >= template.least:
+            part = words[hits[low]:last + 1]
+            found.append((len(inside), sum(p in template.pairs for p in zip(part, part[1:])), hits[low], last))
+    return found
+
+
+def best_labels(windows: list[tuple[int, int, int, int, int]], templates: list[Template]) -> set[str]:
+    """Labels of ``matching_windows`` with their template's number, without those of a passage that shares more with another notice."""
+    taken: dict[int, tuple[int, int]] = {}
+    labels = set()
+    for shared, _, first, last, t in sorted(windows, key=lambda w: (-w[0], -w[1], w[3] - w[2], w[2])):
+        others = {taken[i] for i in range(first, last + 1) if i in taken}
+        if not others:
+            taken.update(dict.fromkeys(range(first, last + 1), (shared, t)))
+        if all(n == shared and other != t for n, other in others):
+            labels.add(templates[t].label)
+    return labels
+
+
 def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     """How often each word of ``vocabulary`` stands in all texts."""
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -127,8 +165,8 @@ def scan_licenses(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
         there = rare.intersection(words)
         places, base, labels, score = [], set(), set(), 0.0
         if there:
-            blocks, matches = None, {}
-            for t in templates:
+            present, windows = set(words), []
+            for k, t in enumerate(templates):
                 if there.isdisjoint(t.prefix):
                     continue
                 if t.phrase:
@@ -137,15 +175,11 @@ def scan_licenses(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
                         base.add(t.label)
                         score = 1.0
                     continue
-                if blocks is None:
-                    blocks = [b for line in set(text.splitlines()) if not there.isdisjoint(b := set(alnum_words(line)))]
-                for i, block in enumerate(blocks):
-                    if part := block_share(t, block):
-                        matches.setdefault(i, []).append((round(part * len(t.words)), t.label))
-                        score = max(score, part)
-            # A block that matches several notices is the one with which it shares most words.
-            for found in matches.values():
-                labels |= {label for shared, label in found if shared == max(found)[0]}
+                if block_share(t, present):
+                    for window in matching_windows(t, words):
+                        windows.append((*window, k))
+                        score = max(score, window[0] / len(t.words))
+            labels = best_labels(windows, templates)
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | labels)), score)
 

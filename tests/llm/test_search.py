@@ -49,6 +49,15 @@ def test_notices_need_most_of_a_templates_words(spark):
     assert [r.labels for r in sorted(rows, key=lambda r: r.doc_id)] == ["cc-by-nc", "", "bsd"]
 
 
+def test_notices_run_across_lines_but_not_across_a_text(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and"
+    scattered = " and so on, as we have said before, ".join(bsd.replace("\n *", "").split())
+    two = "Licensed under CC BY 4.0 Licensed under\nCC BY-SA 4.0"
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate([bsd, mit, scattered, two])), "doc_id long, text string"))
+    assert [r.labels for r in sorted(rows.collect(), key=lambda r: r.doc_id)] == ["bsd", "mit", "", "cc-by,cc-by-sa"]
+
+
 def test_leaks_match_a_search_for_every_item(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "INDEX_ITEMS", 20)
     rng = random.Random(6)
