@@ -10,7 +10,9 @@ part of the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -34,17 +36,24 @@ al así como con del el ella en es esta la las lo los más no para pero por que
 
 #: Elements whose text is never shown.
 HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "math", "object", "head"}
-#: Elements that hold a page's frame and not its article.
-FRAME = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "fieldset"}
-#: Words in a class, id or role that name such parts.
+#: Elements that hold a page's frame and not its article.  A form is one too, unless it holds most of the page's text.
+FRAME = {"nav", "footer", "aside", "menu", "dialog", "select", "button", "fieldset"}
+#: Names of such parts in a class, id or role.
 FRAME_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side-?bar|footer|masthead"
-    r"|site-?header|page-?header|cookies?|consent|notices?|alert|popup|modal|overlay|comments?|comment-?\w*|disqus|respond"
+    r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side-?bar|footer|masthead"
+    r"|site-?header|page-?header|cookies?|consent|notices?|alert|popup|modal|overlay|comments?|comment-[\w-]*|disqus|respond"
     r"|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|complementary|contentinfo"
-    r"|navigation)(?![a-z])", re.I)
+    r"|navigation)", re.I)
+#: What may stand beside such a name; other words, as in "no-sidebar" or "comments-open", make it a state of the page.
+PLACES = frozenset("""
+site page main top bottom left right side primary secondary global mobile header inner outer wrap wrapper container box bar
+list link links item items section area block slot unit text title button buttons icons col column
+""".split())
 ARTICLE = {"article", "main"}
+#: Elements that are never a frame by their name.
+WHOLE = ARTICLE | {"html", "body"}
 #: Elements that start and end a block; the first group also forms parts of the page.
-PARTS = {"div", "section", "article", "main", "header", "body", "ul", "ol", "dl", "table", "figure", "details", "center"} | FRAME
+PARTS = {"div", "section", "article", "main", "header", "body", "ul", "ol", "dl", "table", "figure", "details", "center", "form"} | FRAME
 BLOCKS = PARTS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot",
                   "caption", "blockquote", "pre", "address", "figcaption", "summary", "hr", "html", "legend", "option"}
 
@@ -61,19 +70,31 @@ class Block:
     framed: bool
     article: bool
     part: int
+    form: int = 0  # the part number of the form around it
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
+@lru_cache(65536)
+def _names_frame(name: str) -> bool:
+    """Whether one whole class, id or role names a part of the frame."""
+    if FRAME_NAMES.fullmatch(name):
+        return True
+    words = [w for w in re.split("[-_]+", name.lower()) if w]
+    frames = [w for w in words if FRAME_NAMES.fullmatch(w)]
+    return bool(frames) and all(w in frames or w in PLACES or w.isdigit() for w in words)
+
+
 def _framed(tag: str, attributes: str) -> bool:
-    return tag in FRAME or any(FRAME_NAMES.search(m[1]) for m in _NAMED.finditer(attributes))
+    return tag in FRAME or tag not in WHOLE and any(
+        _names_frame(name) for m in _NAMED.finditer(attributes) for name in m[1].strip("\"'").split())
 
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks with text, in order; white space within a block is one space."""
     blocks: list[Block] = []
-    open_parts: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, framed, article, number
+    open_parts: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]  # tag, framed, article, number, form
     block, at, links, parts = Block(False, False, 0), 0, 0, 0
 
     def finish() -> None:
@@ -109,16 +130,22 @@ def page_blocks(html: str) -> list[Block]:
                 depth = next((k for k in range(len(open_parts) - 1, 0, -1) if open_parts[k][0] == tag), None)
                 if depth is not None:
                     del open_parts[depth:]
-            _, framed, article, number = open_parts[-1]
+            _, framed, article, number, form = open_parts[-1]
             if not closing:
                 framed = framed or _framed(tag, attributes) or (tag == "header" and not article)
                 if tag in PARTS:
                     parts += 1
                     article, number = article or tag in ARTICLE, parts
-                    open_parts.append((tag, framed, article, number))
-            block = Block(framed, article, number)
+                    form = form or (number if tag == "form" else 0)
+                    open_parts.append((tag, framed, article, number, form))
+            block = Block(framed, article, number, form)
     add(html[at:])
     finish()
+    sizes = Counter()
+    for b in blocks:
+        sizes[b.form] += len(b.text)
+    for b in blocks:
+        b.framed = b.framed or b.form > 0 and 2 * sizes[b.form] <= sizes.total()
     return blocks
 
 

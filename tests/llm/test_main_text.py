@@ -41,3 +41,10 @@ def test_frames_and_columns(spark):
     assert out.columns == ["page_id", "url", "text"]
     assert sorted(len(r.text) for r in out.collect()) == [0, 0, len(main_text(PAGE)), len(main_text(PAGE))]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_state_names_and_a_form_around_the_page_frame_nothing():
+    text = "This is the text of a page, and it is long enough to be judged by the words that it has in it."
+    for start in ('<body class="no-sidebar comments-open">', '<body class="sidebar">', '<article class="post has-sidebar comments-open">',
+                  '<main id="search">', '<div class="has-sidebar">', "<form action='/'><div>"):
+        assert main_text(f"{start}<p>{text}</p><div class='site-footer'>{text}</div>") == text
