@@ -4,8 +4,8 @@ The test items form the inverted index: each word's posting list holds items
 and their BM25 impacts, cut into blocks that know their largest impact.  A
 word's rarity is measured over all training texts, so what is common there
 counts for little.  Every
-passage of every training text is a query that asks for all items above a
-share of the score that the item gives itself.  The lists' and blocks' maxima
+passage of every training text is a query that asks for all items above the
+lowest score that a leak of the item can have.  The lists' and blocks' maxima
 rule out most passages without reading a posting.  A retrieved item is a leak
 when the passage also holds its question and its answer.
 """
@@ -25,8 +25,6 @@ from eventflow.llm.common import alnum_words, arrow_batch, extended, map_batches
 K1, B = 1.2, 0.75
 #: Items to a block of the index, and most items that are indexed and shipped at once.
 BLOCK, INDEX_ITEMS = 8, 20_000
-#: Share of an item's own score that a passage must reach to be looked at.
-RETRIEVED = 0.7
 #: Words in a shingle, and the share of an item's shingles that a leak holds.
 SHINGLE, OVERLAP = 5, 0.8
 
@@ -48,6 +46,37 @@ def _holds(passage: list[bytes], wanted: list[bytes]) -> float:
     return len(shingles & _shingles(passage)) / len(shingles)
 
 
+def _most_lost(words: list[bytes], weights: dict[bytes, float]) -> float:
+    """The largest weight of words that a passage can lack while it holds ``OVERLAP`` of the shingles of ``words``.
+
+    ``weights`` is by occurrence.  A word is missing only if all shingles around it are, so the best choice of
+    missing words is found from left to right, by the distance to the last missing one and the shingles lost.
+    """
+    n = len(words) - SHINGLE + 1
+    if n < 1:
+        return 0.0
+    seen: set[tuple[bytes, ...]] = set()
+    lost = np.zeros(n + 1, int)  # distinct shingles before each place
+    for k in range(n):
+        seen.add(tuple(words[k:k + SHINGLE]))
+        lost[k + 1] = len(seen)
+    budget = len(seen) - math.ceil(OVERLAP * len(seen) - 1e-9)
+    if not budget:
+        return 0.0
+    best = np.full((SHINGLE, budget + 1), -np.inf)  # by distance - 1, the last for all longer ones
+    best[-1] = 0.0
+    for at, word in enumerate(words):
+        missing = np.full(budget + 1, -np.inf)
+        for distance in range(1, SHINGLE + 1):
+            cost = int(lost[min(at + 1, n)] - lost[min(max(at - distance + 1, 0), n)])
+            if cost <= budget:
+                np.maximum(missing[cost:], best[distance - 1][:budget + 1 - cost] + weights[word], out=missing[cost:])
+        best[-1] = np.maximum(best[-1], best[-2])
+        best[1:-1] = best[:-2].copy()
+        best[0] = missing
+    return float(best.max())
+
+
 class ItemIndex:
     """Inverted index of test items (item_id, question, answer), searched by block-max WAND.
 
@@ -65,17 +94,23 @@ class ItemIndex:
             return {w: math.log(1 + (n_texts - holding.get(w, 0) + 0.5) / (holding.get(w, 0) + 0.5)) * f * (K1 + 1)
                     / (f + K1 * (1 - B + B * size[id(t)] / mean)) for w, f in Counter(t[1] + t[2]).items()}
 
-        scored = [(impacts(t), t) for t in texts]
+        def least_score(t: tuple, found: dict[bytes, float]) -> float:
+            often = Counter(t[1] + t[2])
+            weights = {w: impact / often[w] for w, impact in found.items()}
+            least = sum(found.values()) - _most_lost(t[1], weights) - _most_lost(t[2], weights)
+            return least * (1 - 1e-5)  # the blocks' maxima are rounded
+
+        scored = [(found := impacts(t), t, least_score(t, found)) for t in texts]
         # Items that need like scores share a block, which keeps its bounds tight.
-        scored.sort(key=lambda x: (sum(x[0].values()), x[1][0]))
-        self.items = [t for _, t in scored]
-        self.least = np.array([RETRIEVED * sum(s.values()) for s, _ in scored])
+        scored.sort(key=lambda x: (x[2], x[1][0]))
+        self.items = [t for _, t, _ in scored]
+        self.least = np.array([least for *_, least in scored])
         self.longest = max(size.values(), default=0)
         blocks = max(1, math.ceil(len(scored) / BLOCK))
         self.block_least = np.array([self.least[b * BLOCK] if len(scored) else np.inf for b in range(blocks)])
         self.maxima = np.zeros((len(self.ids) + 1, blocks), np.float32)  # largest impact of a word in a block
         self.postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for k, (found, _) in enumerate(scored):
+        for k, (found, *_) in enumerate(scored):
             for w, impact in found.items():
                 word = self.ids[w]
                 self.postings[word].append((k, impact))
@@ -84,7 +119,7 @@ class ItemIndex:
         # An item's commonest words can't reach its least score by themselves, so a passage without any of
         # its other words needn't be scored for it.
         self.pivots: set[bytes] = set()
-        for (found, _), least in zip(scored, self.least):
+        for (found, *_), least in zip(scored, self.least):
             total = 0.0
             for w, impact in sorted(found.items(), key=lambda x: x[1]):
                 total += impact

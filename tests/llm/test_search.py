@@ -58,6 +58,15 @@ def test_notices_run_across_lines_but_not_across_a_text(spark):
     assert [r.labels for r in sorted(rows.collect(), key=lambda r: r.doc_id)] == ["bsd", "mit", "", "cc-by,cc-by-sa"]
 
 
+def test_leaks_without_their_rarest_words_are_found():
+    words = [f"w{k}" for k in range(40)]
+    for rare in (words[-7:], words[:7]):  # 29 of 36 shingles are left without them
+        holding = {w.encode(): 1 if w in rare else 600 for w in words}
+        index = decontamination.ItemIndex([(1, " ".join(words), None)], holding, 1000)
+        assert list(index.leaks(" ".join(w for w in words if w not in rare).encode())) == [1]
+        assert not index.leaks(" ".join(words[8:-1] if rare[0] == "w0" else words[1:-8]).encode())
+
+
 def test_leaks_match_a_search_for_every_item(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "INDEX_ITEMS", 20)
     rng = random.Random(6)
