@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import decontamination, licenses, main_text, near_duplicates, packing, quality, sharding, top_k, toxicity, warc
+from eventflow.llm import byte_pairs, decontamination, licenses, main_text, near_duplicates, packing, quality, sharding, top_k, toxicity, warc
 from eventflow.llm.common import held_out
 from eventflow.llm.labels import training_rows
 from eventflow.sources.tables import read_table
@@ -20,6 +20,23 @@ def tokenizer_source(path: str | None = None) -> str:
         return fh.read()
 
 
+def merge_ranks(path: str | None = None) -> bytes:
+    """A byte-pair vocabulary's rank file; by default the one for many languages in ``TOKENIZER_DIR``."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as fh:
+        return fh.read()
+
+
+def token_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, with digests of its ids and of the text decoded from them."""
+    ranks = merge_ranks()
+    encoded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), ranks)
+    decoded = byte_pairs.decode_texts(encoded, ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_source())
