@@ -28,15 +28,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import arrow_batch, map_batches, utf8
+from eventflow.llm.common import arrow_batch, utf8
+from eventflow.session import ship_package
 
 #: What the merges treat as one piece: contractions, letters, numbers and other marks with a space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Most states, and most pieces with their ids, that a task remembers; longer pieces aren't remembered.
-KNOWN_STATES, KNOWN_PIECES, KNOWN_LENGTH = 200_000, 500_000, 40
-#: Tokens that the decoder turns into text at once.
-DECODED_TOKENS = 1 << 16
+KNOWN_STATES, KNOWN_PIECES, KNOWN_LENGTH = 120_000, 300_000, 40
+#: Texts that are in memory at once, and tokens that the decoder turns into text at once.
+TEXTS, DECODED_TOKENS = 256, 1 << 16
 
 #: One reading of the bytes so far: ids not emitted yet, the last token (None at the start) and the bytes after it.
 Reading = tuple[tuple[int, ...], bytes | None, bytes]
@@ -53,7 +54,7 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
-        self.joined: dict[tuple[bytes | None, bytes], bool] = {}
+        self.grown: dict[bytes, tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None] = {}
         self.states: list[tuple[Reading, ...]] = [(((), None, b""),)]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -63,47 +64,69 @@ class MergeTransducer:
         del self.states[1:]
         self.numbers = {self.states[0]: 0}
         self.steps.clear()
-        self.joined.clear()
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """The tokens of a short byte string, by merging its pairs in order of rank."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        none = len(self.ranks) + 256
+    def edges(self, token: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
+        """The first and the last part of ``token`` through its merges; None if merges never make the token.
+
+        With each part comes the highest rank that has to merge before the part grows.
+        """
+        if token in self.grown:
+            return self.grown[token]
+        parts, never = [token[i:i + 1] for i in range(len(token))], len(self.ranks) + 256
         rank = self.ranks.get
-        found = [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
-        while found and (lowest := min(found)) < none:
+        found = [rank(token[i:i + 2], never) for i in range(len(token) - 1)]
+        first, last, first_rank, last_rank = [], [], 0, 0
+        while found and (lowest := min(found)) < never:
             at = found.index(lowest)
+            first_rank, last_rank = max(first_rank, lowest), max(last_rank, lowest)
+            if at == 0:
+                first.append((parts[0], first_rank))
+                first_rank = 0
+            if at == len(found) - 1:
+                last.append((parts[-1], last_rank))
+                last_rank = 0
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del found[at]
             if at:
-                found[at - 1] = rank(parts[at - 1] + parts[at], none)
+                found[at - 1] = rank(parts[at - 1] + parts[at], never)
             if at < len(found):
-                found[at] = rank(parts[at] + parts[at + 1], none)
-        return parts
+                found[at] = rank(parts[at] + parts[at + 1], never)
+        whole = (token, never + 1)
+        self.grown[token] = made = None if found else (first + [whole], last + [whole])
+        return made
 
-    def follows(self, last: bytes | None, token: bytes) -> bool:
-        """Whether ``token`` can stand after ``last`` (None: at the start) in an encoding."""
-        known = self.joined.get((last, token))
-        if known is None:
-            known = self.merged((last or b"") + token) == ([token] if last is None else [last, token])
-            self.joined[last, token] = known
-        return known
+    def follows(self, before: bytes | None, token: bytes) -> bool:
+        """Whether ``token`` can stand after ``before`` (None: at the start), that is, no merge ever joins the two."""
+        own = self.edges(token)
+        if before is None or own is None:
+            return own is not None
+        lasts, firsts, never = self.edges(before)[1], own[0], len(self.ranks) + 256
+        i = j = 0
+        while True:
+            (left, left_rank), (right, right_rank) = lasts[i], firsts[j]
+            joined = self.ranks.get(left + right, never)
+            if joined < left_rank and joined <= right_rank:
+                return joined == never
+            if left_rank <= right_rank:
+                i += 1
+            else:
+                j += 1
 
     def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte, and the ids that are certain by then."""
         readings: list[Reading] = []
         ended = None
         for held, last, rest in self.states[state]:
-            rest += bytes([byte])
+            rest += bytes((byte,))
             if ended is None and rest in self.ranks and self.follows(last, rest):
                 ended = (held + (self.ranks[rest],), rest, b"")
             if rest in self.beginnings:
                 readings.append((held, last, rest))
         readings.append(ended)  # every single byte is a token, so exactly one reading ends here
         first, sure = readings[0][0], 0
-        while sure < len(first) and all(len(held) > sure and held[sure] == first[sure] for held, _, _ in readings):
+        while sure < len(first) and all(held[sure:sure + 1] == first[sure:sure + 1] for held, _, _ in readings):
             sure += 1
-        after = tuple((held[sure:], last, rest) for held, last, rest in readings)
+        after = tuple([(held[sure:], last, rest) for held, last, rest in readings] if sure else readings)
         full = len(self.states) > KNOWN_STATES
         if full:
             self.forget()
@@ -198,6 +221,12 @@ def _tokens(vocabulary: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(vocabulary).items()}
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """doc_id and the packed token ids (``ids binary``) of every whole text of ``docs`` (doc_id, text).
 
@@ -206,25 +235,30 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # a file of about a megabyte, whatever the corpus
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(shared.value).encode
-        ids = pa.array([encode(text) for text in utf8(batch.column(1))], pa.binary())
-        return arrow_batch(doc_id=batch.column(0), ids=ids)
+        for batch in _in_parts(batches):
+            ids = pa.array([encode(text) for text in utf8(batch.column(1))], pa.binary())
+            yield arrow_batch(doc_id=batch.column(0), ids=ids)
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), run,
-                       "doc_id bigint, ids binary")
+    ship_package(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id bigint, ids binary")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that its ids stand for; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, texts = _tokens(shared.value), []
-        for packed in batch.column(1).to_pylist():
-            ids = np.frombuffer(packed or b"", "<u4")
-            portions = (ids[at:at + DECODED_TOKENS] for at in range(0, len(ids), DECODED_TOKENS))
-            texts.append("".join(decode_stream(portions, tokens)))
-        return arrow_batch(doc_id=batch.column(0), ids=batch.column(1), text=pa.array(texts, pa.string()))
-
-    return map_batches(encoded.select(F.col("doc_id").cast("bigint"), "ids"), run, "doc_id bigint, ids binary, text string")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _tokens(shared.value)
+        for batch in _in_parts(batches):
+            texts = []
+            for packed in batch.column(1).to_pylist():
+                ids = np.frombuffer(packed or b"", "<u4")
+                portions = (ids[at:at + DECODED_TOKENS] for at in range(0, len(ids), DECODED_TOKENS))
+                texts.append("".join(decode_stream(portions, tokens)))
+            yield arrow_batch(doc_id=batch.column(0), ids=batch.column(1), text=pa.array(texts, pa.string()))
+
+    ship_package(encoded.sparkSession)
+    return encoded.select(F.col("doc_id").cast("bigint"), "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")

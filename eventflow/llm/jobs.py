@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import byte_pairs, decontamination, licenses, main_text, near_duplicates, packing, quality, sharding, top_k, toxicity, warc
+from eventflow.llm import byte_pairs, decontamination, licenses, main_text, near_duplicates, packing, quality, sharding, top_k, toxicity, warc, whitening
 from eventflow.llm.common import held_out
 from eventflow.llm.labels import training_rows
 from eventflow.sources.tables import read_table
@@ -103,6 +103,19 @@ def top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def whitening_job(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Every whole vector on each principal component, scaled to unit variance."""
+    vectors = whitening.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained[:components]]).cast("array<double>")
+    rows = whitening.whiten(vectors, model, components)
+    return (rows.select("vec_id", F.col("deviation").cast("bigint").alias("deviation"),
+                        F.posexplode("whitened").alias("place", "whitened"))
+                .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+                        "whitened", F.get(explained, F.col("place")).alias("explained"),
+                        F.lit(model.identity_error).alias("identity_error")))
+
+
 def sharding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards whose row counts differ by one at most."""
     shards = sharding.shard_documents(read_table(spark, tables_dir, "documents"), 24)
