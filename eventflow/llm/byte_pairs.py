@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from eventflow.session import ship_package
 #: What the merges treat as one piece: contractions, letters, numbers and other marks with a space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Most states, and most pieces with their ids, that a task remembers; longer pieces aren't remembered.
-KNOWN_STATES, KNOWN_PIECES, KNOWN_LENGTH = 120_000, 300_000, 40
+#: Most states, and most new and older pieces with their ids, that a task remembers; longer pieces aren't remembered.
+KNOWN_STATES, KNOWN_PIECES, KNOWN_LENGTH = 180_000, 200_000, 40
 #: Texts that are in memory at once, and tokens that the decoder turns into text at once.
 TEXTS, DECODED_TOKENS = 256, 1 << 16
 
@@ -153,20 +154,28 @@ class MergeTransducer:
 
 
 class PieceIds(dict):
-    """Packed ids by piece; frequent pieces cost one lookup."""
+    """Packed ids by piece; frequent pieces cost one lookup.
+
+    When there are too many, they become the older pieces, which come back when they are met again.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.older: dict[str, bytes] = {}
         self.transducer = MergeTransducer(ranks)
         self.pieces = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            numbers = self.transducer.encode(piece.encode())
+            ids = pack(f"<{len(numbers)}I", *numbers)
         if len(piece) <= KNOWN_LENGTH:
             self[piece] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
         if len(self) > KNOWN_PIECES:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, self.pieces(text.decode("utf-8", "replace"))))
 

@@ -1,12 +1,13 @@
 """Whitening of embedding vectors from exact integer cross-products.
 
-Entries become integers: 64ths, rounded down, above a common base.  Each
-batch of vectors is packed by bit: for every dimension and every bit of its
-values (above the batch's smallest) there is a row of words that hold this bit of
-64 vectors each.  The sum of products of two dimensions is then the number of
-common ones of each two of their bit rows, weighted by the bits' values.
-All sums stay integers until the mean is taken off, so neither the base nor the
-number of vectors costs precision.  Only one matrix with a row and a
+Entries become integers: 64ths, rounded down.  (A number added to all of
+them changes no result below, so none is.)  Each batch of vectors is packed by
+bit: for every dimension and every bit of its values (above the batch's
+smallest) there is a row of words that hold this bit of 64 vectors each.  The
+sum of products of two dimensions is then the number of common ones of each
+two of their bit rows, weighted by the bits' values.
+All sums stay integers until the mean is taken off, so the number of
+vectors costs no precision.  Only one matrix with a row and a
 column per dimension reaches the driver, however many vectors there are.
 """
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from eventflow.llm.common import arrow_batch, map_batches
 from eventflow.session import ship_package
 
-#: An entry c becomes floor(SCALE * c) + BASE.
-SCALE, BASE = 64, 1_000_000
+#: An entry c becomes floor(SCALE * c).
+SCALE = 64
 #: Vectors packed at once, and the largest entry (as a multiple of 1 / SCALE) that sums take exactly.
 PACKED_ROWS, LARGEST = 1 << 14, 1 << 40
 #: Components with a smaller share of the variance than this hold rounding errors only.
@@ -37,7 +38,7 @@ class Whitening:
     """What whitening needs of the vectors it was fitted to."""
 
     n: int
-    sums: list[int]  #: per dimension, without the base
+    sums: list[int]  #: per dimension
     components: np.ndarray  #: one unit eigenvector per row, by falling eigenvalue
     eigenvalues: np.ndarray
     explained: np.ndarray  #: each component's share of the variance
@@ -53,7 +54,7 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """The vectors' entries as integers, without the base."""
+    """The vectors' entries as integers."""
     entries = np.floor(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) * SCALE)
     if len(entries) and np.abs(entries).max() > LARGEST:
         raise OverflowError(f"embedding entries must lie within {LARGEST // SCALE} of 0")
