@@ -2,16 +2,15 @@
 
 A document is its set of distinct word shingles.  Equal sets form one class,
 and the join runs between classes only.  Each of several independent trees
-deals every class by one minwise value of its set.  The members of nodes too large to compare
-start afresh in trees of longer paths, once each however many large nodes they
-are in; what is still too large is branched again by minwise values that the node itself
-selects, so similar sets keep meeting while others part.
-Small nodes are compared exhaustively: signatures rule pairs out with a wide
-margin, and the full sets decide.  Within a node, sets that are already
-connected aren't compared again, so a group of copies yields a spanning
-forest and not all of its pairs.  A node that stays large is first compared
-with its most typical set, which connects the copies of one original; then
-whatever is still apart is compared with all of the node.
+deals every class by one minwise value of its set.  Small nodes are compared exhaustively:
+signatures rule pairs out with a wide margin, and the full sets decide.  A node too large for that is compared
+with its most typical set, which connects the copies of one original.
+
+What is connected needs no further search.  Only large nodes that still hold several components go on: their
+members start afresh in trees of longer paths, and paths on which only one component is left are
+dropped.  Where many sets stay apart, the path is branched again by minwise values that the node itself
+selects, so similar sets keep meeting while others part.  At the end of each path, what is apart is
+compared with all of the node.  So a group of copies yields a spanning forest and not all of its pairs.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ SIGNATURE = 64
 #: Independent trees, those for members of large nodes, the branches of a node that is still large, and the
 #: values that a path gains in them.  Sets with a similarity of 0.8 never meet in 1 of 10**5 cases.
 TREES, LONG_TREES, BRANCHES, VALUES = 8, 16, 4, 3
-#: How often a node is branched before its members are compared in parts.
+#: How often a long path is branched again where many sets stay apart.
 DEPTH = 2
 #: Most sets that one node compares, and about how many of a larger node's sets are compared with as many others at once.
 NODE_SETS, CELL_SETS = 64, 256
@@ -98,19 +97,19 @@ def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
 # ------------------------------------------------------------------ trees
 
 def _branch(nodes: DataFrame, level: int) -> DataFrame:
-    """Children of (tree, node, row_key, values): each branch joins values that the node selects."""
+    """Children of (tree, node, row_key, component, values): each branch joins values that the node selects."""
     chosen = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
     picks = [F.get("values", F.pmod(F.xxhash64("node", "branch", F.lit(v)), F.lit(SIGNATURE)).cast("int"))
              for v in range(VALUES)]
-    return (nodes.select("tree", "node", "row_key", "values", chosen)
-                 .select("tree", F.xxhash64("node", "branch", F.lit(level), *picks).alias("node"), "row_key"))
+    return (nodes.select("tree", "node", "row_key", "component", "values", chosen)
+                 .select("tree", F.xxhash64("node", "branch", F.lit(level), *picks).alias("node"), "row_key", "component"))
 
 
 def _long_paths(sets: DataFrame) -> DataFrame:
-    """(tree, node, row_key): every set in every one of the trees that deal by several values."""
+    """(tree, node, row_key, component): every set in every one of the trees that deal by several values."""
     picks = [F.get("values", F.pmod(F.xxhash64("tree", F.lit(v)), F.lit(SIGNATURE)).cast("int")) for v in range(VALUES)]
-    return (sets.select("row_key", "values", F.explode(F.sequence(F.lit(0), F.lit(LONG_TREES - 1))).alias("tree"))
-                .select("tree", F.xxhash64("tree", *picks).alias("node"), "row_key"))
+    return (sets.select("row_key", "component", "values", F.explode(F.sequence(F.lit(0), F.lit(LONG_TREES - 1))).alias("tree"))
+                .select("tree", F.xxhash64("tree", *picks).alias("node"), "row_key", "component"))
 
 
 def _typical_sets(large: DataFrame, sets: DataFrame) -> DataFrame:
@@ -123,8 +122,8 @@ def _typical_sets(large: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(common, "node").groupBy("node").agg(best).select("node", F.col("best.row_key").alias("hub"))
 
 
-def compared_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(tree, node, row_key) with 2 to about ``NODE_SETS`` members for each node, and the same of the nodes that stay large.
+def root_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tree, node, row_key) with 2 to about ``NODE_SETS`` members for each node, and the same of the nodes too large for that.
 
     The first result holds the large nodes too, in parts that share the node's most typical set.
     ``sets`` holds row_key and values, one row per distinct set.
@@ -132,47 +131,64 @@ def compared_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     roots = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), F.get("values", F.lit(t)))
                                          .alias("node")) for t in range(TREES)])).alias("n")
     members = sets.select(roots, "row_key").select("n.tree", "n.node", "row_key")
-    small = []
-    for level in range(DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
-        sized = stored(members.join(sizes.where("size > 1"), "node"), f"path-nodes-{level}")
-        small.append(sized.where(F.col("size") <= NODE_SETS).select("tree", "node", "row_key"))
-        large = sized.where(F.col("size") > NODE_SETS)
-        if level == 0:
-            members = _long_paths(sets.join(large.select("row_key").distinct(), "row_key"))
-        elif level < DEPTH:
-            members = _branch(large.select("tree", "node", "row_key").join(sets, "row_key"), level + 1)
-    # What stays large is a dense group.  Every part of it holds the typical set, so all of its copies are connected.
+    sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+    sized = stored(members.join(sizes.where("size > 1"), "node"), "path-roots")
+    small = sized.where(F.col("size") <= NODE_SETS).select("tree", "node", "row_key")
+    large = sized.where(F.col("size") > NODE_SETS)
+    # Every part of a large node holds the typical set, so all of its copies are connected.
     parts = F.ceil(F.col("size") / (NODE_SETS // 2))
     part = F.when(F.col("row_key") == F.col("hub"), F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("row_key", "node"), parts)))
-    nodes = (large.join(_typical_sets(large, sets), "node", "left").select("tree", "node", "row_key", F.explode(part).alias("part"))
+    dealt = (large.join(_typical_sets(large, sets), "node", "left").select("tree", "node", "row_key", F.explode(part).alias("part"))
                   .select("tree", F.xxhash64("node", "part").alias("node"), "row_key"))
-    for rows in small:
-        nodes = nodes.unionByName(rows)
-    return nodes, large.select("tree", "node", "row_key")
+    return small.unionByName(dealt), large.select("tree", "node", "row_key")
 
 
-def unlinked_cells(large: DataFrame) -> DataFrame:
-    """Cells (tree, node, row_key, component) in which all unconnected pairs of each large node meet.
+def _apart(members: DataFrame) -> DataFrame:
+    """``members`` (node, component and more) of the nodes that hold several components.
 
-    ``large`` has the same columns.  The members outside a node's largest component are cut into parts that
-    meet each other and the parts of that component, so a connected node has no cells.
+    Adds the node's largest component (main), its size and the number of members outside it (waiting).
     """
-    counts = large.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    counts = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
     nodes = (counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
-                   .where(F.col("size") > F.col("main.n"))
-                   .select("node", F.col("main.component").alias("main"),
-                           F.ceil((F.col("size") - F.col("main.n")) / CELL_SETS).alias("apart"),
-                           F.ceil(F.col("main.n") / CELL_SETS).alias("linked")))
+                   .select("node", F.col("main.component").alias("main"), F.col("main.n").alias("linked"),
+                           (F.col("size") - F.col("main.n")).alias("waiting")).where("waiting > 0"))
+    return members.join(nodes, "node")
+
+
+def unlinked_paths(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Cells (tree, node, row_key, component) in which the sets that are still apart in large nodes meet on longer paths.
+
+    ``large`` has the columns tree, node, row_key and component, ``sets`` row_key and values.
+    """
+    open_sets = _apart(large).select("row_key", "component").distinct()
+    members, cells = _long_paths(open_sets.join(sets, "row_key")), []
+    for level in range(DEPTH + 1):
+        members = stored(_apart(members), f"path-nodes-{level}")
+        done = F.lit(True) if level == DEPTH else F.col("waiting") <= CELL_SETS
+        cells.append(_cells(members.where(done)))
+        if level < DEPTH:
+            members = _branch(members.where(~done).select("tree", "node", "row_key", "component").join(sets, "row_key"), level)
+    out = cells[0]
+    for rows in cells[1:]:
+        out = out.unionByName(rows)
+    return out
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """The members of ``_apart`` in cells where all unconnected pairs of each node meet.
+
+    A small node is one cell.  In others, what waits is cut into parts that meet each other and the parts of the main component.
+    """
+    size = F.col("linked") + F.col("waiting")
+    apart, linked = F.ceil(F.col("waiting") / CELL_SETS), F.ceil(F.col("linked") / CELL_SETS)
     waits, dealt = F.col("component") != F.col("main"), F.xxhash64("row_key")
-    part = F.when(waits, F.pmod(dealt, F.col("apart"))).otherwise(F.col("apart") + F.pmod(dealt, F.col("linked")))
-    others = F.when(waits, F.col("apart") + F.col("linked")).otherwise(F.col("apart"))
-    return (large.join(nodes, "node")
-                 .select("tree", "node", "row_key", "component", part.alias("part"),
-                         F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("other"))
-                 .select("tree", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"),
-                         "row_key", "component"))
+    part = F.when(size <= CELL_SETS, F.lit(0)).when(waits, F.pmod(dealt, apart)).otherwise(apart + F.pmod(dealt, linked))
+    others = F.when(size <= CELL_SETS, F.lit(1)).when(waits, apart + linked).otherwise(apart)
+    return (members.select("tree", "node", "row_key", "component", part.alias("part"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("other"))
+                   .select("tree", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"),
+                           "row_key", "component"))
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -324,14 +340,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = stored(rows.join(classes.select("row_key"), "row_key").select("row_key", "doc_id", "set_id", "values"),
                   "distinct-sets")
     values = sets.select("row_key", "values")
-    nodes, large = compared_nodes(values)
+    nodes, large = root_nodes(values)
     members = stored(likely_members(nodes.withColumn("component", F.col("row_key")), values, percent / 100), "likely-members")
-    # A set that is near none in its part of a large node can be near one in another part.
-    compared = members.select("row_key").unionByName(large.select("row_key")).distinct()
-    wanted = sets.join(compared, "row_key").select("row_key", "doc_id", "set_id")
-    full = stored(_full_sets(docs, wanted, width).groupBy("row_key").agg(F.first("shingles").alias("shingles")),
-                  "full-sets")
 
+    def full_sets(keys: DataFrame) -> DataFrame:
+        wanted = sets.join(keys.distinct(), "row_key").select("row_key", "doc_id", "set_id")
+        return stored(_full_sets(docs, wanted, width).groupBy("row_key").agg(F.first("shingles").alias("shingles")), "full-sets")
+
+    full = full_sets(members.select("row_key"))
     # The first tree connects most groups; the others compare only what it left apart.
     first = members.where("tree = 0")
     links = stored(exact_links(first, full, percent), "links")
@@ -342,9 +358,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     later = later.join(apart.select("node"), "node")
     links = links.unionByName(stored(exact_links(later, full, percent), "links"))
     found = _components(sets, links)
-    # Large nodes were compared in parts; what these left apart meets all the rest of the node.
+    # Large nodes were compared with their typical sets only; what is still apart there meets on longer paths.
     large = large.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
-    cells = stored(likely_members(unlinked_cells(large), values, percent / 100), "unlinked-cells")
+    cells = stored(likely_members(unlinked_paths(large, values), values, percent / 100), "unlinked-cells")
+    full = full.unionByName(full_sets(cells.select("row_key").join(full, "row_key", "left_anti")))
     last = stored(exact_links(cells, full, percent), "links")
     if not last.isEmpty():
         found = _components(sets, links.unionByName(last))
