@@ -160,7 +160,10 @@ def hashtag_components(posts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ mention rank
 
 def mention_graph(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, weighted edges a -> b) from mentions and replies between authors."""
+    """(nodes, weighted edges a -> b) from mentions and replies between authors.
+
+    Whoever a post mentions is a node, even if the post names no author and so gives no edge.
+    """
     p = posts.select("post_id", "user_id", "reply_to_id", "mention_ids")
     mentions = (p.where(F.col("user_id").isNotNull())
                  .select("post_id", F.col("user_id").alias("a"),
@@ -175,7 +178,7 @@ def mention_graph(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = (mentions.unionByName(replies).groupBy("a", "b").agg(F.sum("w").alias("w"))
                      .where(F.col("a") != F.col("b")))
     nodes = (p.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("node"))
-              .unionByName(mentions.select(F.col("b").alias("node")))
+              .unionByName(p.select(F.explode("mention_ids").alias("node")).where(F.col("node").isNotNull()))
               .unionByName(replies.select(F.col("b").alias("node"))).distinct())
     return nodes, edges
 

@@ -192,7 +192,7 @@ def line_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the text topic's valid values to text files and read the lines back."""
     out = new_run_dir(spark, "line-sink")
     relay.text_sink(stream_table(spark, tables_dir, "line_messages"), f"{out}/lines", f"{out}/checkpoint")
-    return spark.read.text(f"{out}/lines")
+    return relay.read_lines(spark, f"{out}/lines")
 
 
 def json_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:

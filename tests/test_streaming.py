@@ -203,3 +203,16 @@ def test_two_producers_share_a_topic(spark, small):
         assert relay.line_source(spark, stream, "t", f"{run}/topic", f"{run}/{ck}").count() == n
     topic = spark.read.parquet(f"{run}/topic")
     assert topic.count() == topic.select("partition", "offset").distinct().count() == 2 * n
+
+
+def test_text_sink_writes_each_valid_message_as_one_line(spark):
+    # Made-up messages: line breaks, backslashes, a copy and a value that is no UTF-8.
+    values = [b"plain", b"two\nlines", b"cr\r", b"\\n \\\\ \\", b"", b"\\\n\\r\r\n", b"\xff", "grün".encode()]
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)]
+    for part in (rows, rows[:3]):
+        spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/src")
+        relay.text_sink(stream_parquet(spark, f"{run}/src", MESSAGE_SCHEMA), f"{run}/out", f"{run}/ck")
+    assert spark.read.text(f"{run}/out").count() == 7
+    assert sorted(r.value for r in relay.read_lines(spark, f"{run}/out").collect()) == sorted(
+        v.decode() for v in values if v != b"\xff")
