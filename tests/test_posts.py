@@ -227,3 +227,11 @@ def test_notice_times_junk_and_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert seconds == 1793577617
+
+
+def test_accounts_mentioned_without_an_author_are_ranked(spark):
+    posts = spark.createDataFrame([(1, 10, None, [20]), (2, None, 1, [30, None]), (3, None, None, None)],
+                                  "post_id long, user_id long, reply_to_id long, mention_ids array<long>")
+    nodes, edges = graphs.mention_graph(posts)
+    assert {r.node for r in nodes.collect()} == {10, 20, 30}
+    assert [(r.a, r.b, r.w) for r in edges.collect()] == [(10, 20, 1)]
