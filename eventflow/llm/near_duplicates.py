@@ -73,25 +73,30 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """row_key (unique), doc_id, n_shingles, set_id (equal for equal sets, null if empty), values."""
+    """row_key (unique), doc_id, n_shingles, set_id (equal for equal sets, null if empty), values, sketch.
+
+    The sketch holds the lowest byte of each value.  Nodes are compared by it, since candidates are copied into every tree.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = TaskContext.get().partitionId() << 33
         for batch in batches:
-            sizes, ids, values = [], [], []
+            sizes, ids, values, sketches = [], [], [], []
             for text in utf8(batch.column(1)):
                 found = shingle_set(text, width)
                 sizes.append(len(found))
                 ids.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 values.append(signature(found) if len(found) else None)
+                sketches.append(values[-1].astype(np.uint8).tobytes() if len(found) else None)
             yield arrow_batch(row_key=pa.array(range(key, key + len(sizes)), pa.int64()), doc_id=batch.column(0),
                               n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.binary()),
-                              values=pa.array(values, pa.list_(pa.int32())))
+                              values=pa.array(values, pa.list_(pa.int32())), sketch=pa.array(sketches, pa.binary()))
             key += len(sizes)
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-                .mapInArrow(run, "row_key bigint, doc_id bigint, n_shingles bigint, set_id binary, values array<int>"))
+                .mapInArrow(run, "row_key bigint, doc_id bigint, n_shingles bigint, set_id binary, "
+                                 "values array<int>, sketch binary"))
 
 
 # ------------------------------------------------------------------ trees
@@ -206,14 +211,17 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def likely_members(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Rows of ``members`` whose signature comes near that of another component's set in the node."""
+def likely_members(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Rows of ``members`` whose sketch comes near that of another component's set in the node.
+
+    Different values share their lowest byte in 1 of 256 cases, which adds candidates but never loses one.
+    """
     least = similarity - MARGIN * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
             node, component = table["node"].to_numpy(), table["component"].to_numpy()
-            values = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE)
+            values = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
             near = np.zeros(len(node), bool)
             rows, step = np.arange(len(node)), 0
             while True:
@@ -229,7 +237,7 @@ def likely_members(members: DataFrame, sets: DataFrame, similarity: float) -> Da
                     near[hit] = near[hit + step] = True
             yield from table.select(["tree", "node", "row_key", "component"]).filter(pa.array(near)).to_batches()
 
-    return (members.join(sets, "row_key").select("tree", "node", "row_key", "component", "values")
+    return (members.join(sketches, "row_key").select("tree", "node", "row_key", "component", "sketch")
                    .repartition("node").sortWithinPartitions("node")
                    .mapInArrow(run, "tree int, node bigint, row_key bigint, component bigint"))
 
@@ -337,11 +345,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rows = stored(shingle_signatures(docs, width), "shingle-signatures")
     classes = stored(rows.where("set_id IS NOT NULL").groupBy("set_id")
                          .agg(F.min("row_key").alias("row_key"), F.min("doc_id").alias("smallest")), "shingle-classes")
-    sets = stored(rows.join(classes.select("row_key"), "row_key").select("row_key", "doc_id", "set_id", "values"),
+    sets = stored(rows.join(classes.select("row_key"), "row_key").select("row_key", "doc_id", "set_id", "values", "sketch"),
                   "distinct-sets")
-    values = sets.select("row_key", "values")
+    values, sketches = sets.select("row_key", "values"), sets.select("row_key", "sketch")
     nodes, large = root_nodes(values)
-    members = stored(likely_members(nodes.withColumn("component", F.col("row_key")), values, percent / 100), "likely-members")
+    members = stored(likely_members(nodes.withColumn("component", F.col("row_key")), sketches, percent / 100), "likely-members")
 
     def full_sets(keys: DataFrame) -> DataFrame:
         wanted = sets.join(keys.distinct(), "row_key").select("row_key", "doc_id", "set_id")
@@ -360,7 +368,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     found = _components(sets, links)
     # Large nodes were compared with their typical sets only; what is still apart there meets on longer paths.
     large = large.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
-    cells = stored(likely_members(unlinked_paths(large, values), values, percent / 100), "unlinked-cells")
+    cells = stored(likely_members(unlinked_paths(large, values), sketches, percent / 100), "unlinked-cells")
     full = full.unionByName(full_sets(cells.select("row_key").join(full, "row_key", "left_anti")))
     last = stored(exact_links(cells, full, percent), "links")
     if not last.isEmpty():
