@@ -12,6 +12,9 @@ from eventflow.llm.common import held_out
 from eventflow.llm.labels import training_rows
 from eventflow.sources.tables import read_table
 
+#: A document is toxic from this score on, and good from that.
+TOXIC, GOOD = 0.3, 0.7
+
 
 def tokenizer_source(path: str | None = None) -> str:
     """The packing vocabulary's JSON; by default the file in ``TOKENIZER_DIR``."""
@@ -54,11 +57,11 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityMod
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's toxicity, its decision at 0.3 and its toxic passages."""
+    """Every document's toxicity, the decision and its toxic passages."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
-                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_passages")
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"), "toxic_passages")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> quality.QualityRules:
@@ -68,11 +71,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> quality.QualityRules:
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's quality and its decision at 0.7."""
+    """Every document's quality and the decision."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = quality.score_quality(docs, quality_rules(spark, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
-                         (F.col("quality") >= 0.7).cast("int").alias("predicted"))
+                         (F.col("quality") >= GOOD).cast("int").alias("predicted"))
 
 
 def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
