@@ -22,13 +22,30 @@ def _entries(spark: SparkSession, root: str) -> dict[str, int]:
     return {maker: int(number) for number, _, maker in (n.partition("-") for n in names if n[0] not in "._")}
 
 
-def read_entry(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame | None:
-    """The newest entry, or the one that the current query made for a batch; None if there is none."""
-    entries = _entries(spark, root)
-    maker = max(entries, key=entries.get, default=None) if batch_id is None else f"{run_id(spark)}-{batch_id}"
+def _read(spark: SparkSession, root: str, entries: dict[str, int], maker: str | None) -> DataFrame | None:
     return spark.read.parquet(f"{root}/{entries[maker]:012d}-{maker}") if maker in entries else None
 
 
+def read_entry(spark: SparkSession, root: str, batch_id: int | None = None, own: bool = False) -> DataFrame | None:
+    """The newest entry (with ``own``, of the current query), or the one that the current query made for a batch.
+
+    None if there is none.
+    """
+    entries, query = _entries(spark, root), f"{run_id(spark)}-"
+    if batch_id is not None:
+        return _read(spark, root, entries, f"{query}{batch_id}")
+    makers = [m for m in entries if m.startswith(query) or not own]
+    return _read(spark, root, entries, max(makers, key=entries.get, default=None))
+
+
+def entry_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The newest entry that is older than the current query's entry for a batch, or the newest if it has none yet."""
+    entries = _entries(spark, root)
+    own = entries.get(f"{run_id(spark)}-{batch_id}")
+    makers = [m for m, number in entries.items() if own is None or number < own]
+    return _read(spark, root, entries, max(makers, key=entries.get, default=None))
+
+
 def add_entry(df: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Write the current query's entry for a batch, unless it is there, and read it back."""
     spark = df.sparkSession

@@ -1,9 +1,8 @@
 """The token report stream over a text topic.
 
 Messages are read as a stream in the topic's message layout.  Copies of a
-message (same coordinates) are dropped with streaming deduplication, whose
-state holds the coordinates already seen, so a copy arriving in a later
-micro-batch is still dropped.  Each micro-batch then
+message (same coordinates) are dropped by the ranges of offsets already seen,
+so a copy arriving in a later micro-batch is still dropped.  Each micro-batch then
 
 * sets aside values that are not valid UTF-8 (reject table with coordinates,
   raw value and reason) and records accepted coordinates,
@@ -27,7 +26,8 @@ from pyspark.sql import Window
 from eventflow.functions.columns import bucket_start, is_valid_utf8, utf8_text
 from eventflow.operators import reports, text
 from eventflow.sources.topics import COORDINATES, for_topic
-from eventflow.streaming.runner import persisted, run_batches, write_batch
+from eventflow.streaming.once import run_each_once
+from eventflow.streaming.runner import write_batch
 
 BATCH_SECONDS = 10.0
 
@@ -47,25 +47,24 @@ def token_report_stream(spark: SparkSession, messages_stream: DataFrame, out_dir
                         batch_seconds: float = BATCH_SECONDS, available_now: bool = True):
     """Run the token report; outputs land in folders under ``out_dir``."""
     paths = ReportPaths(out_dir)
-    stream = for_topic(messages_stream, topic).dropDuplicates(COORDINATES)
+    stream = for_topic(messages_stream, topic).select(*COORDINATES, "value", "timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch.select(*COORDINATES, "value", "timestamp")) as b:
-            valid = is_valid_utf8("value")
-            rejected = b.where(~valid).select(
-                "partition", "offset", "value", F.lit("invalid_utf8").alias("reason"))
-            write_batch(rejected, paths.rejects, batch_id)
-            good = b.where(valid)
-            write_batch(good.select("partition", "offset"), paths.accepted, batch_id)
-            tokens = good.select(bucket_start("timestamp", batch_seconds).alias("batch_start"),
-                                 F.explode(F.split(utf8_text("value"), " ", -1)).alias(text.TOKEN))
-            counts = text.count_tokens(tokens, by=["batch_start"])
-            write_batch(counts, paths.counts, batch_id)
-            metrics = b.agg(F.count(F.when(valid, 1)).alias("good"),
+        valid = is_valid_utf8("value")
+        rejected = batch.where(~valid).select(
+            "partition", "offset", "value", F.lit("invalid_utf8").alias("reason"))
+        write_batch(rejected, paths.rejects, batch_id)
+        good = batch.where(valid)
+        write_batch(good.select("partition", "offset"), paths.accepted, batch_id)
+        tokens = good.select(bucket_start("timestamp", batch_seconds).alias("batch_start"),
+                             F.explode(F.split(utf8_text("value"), " ", -1)).alias(text.TOKEN))
+        counts = text.count_tokens(tokens, by=["batch_start"])
+        write_batch(counts, paths.counts, batch_id)
+        metrics = batch.agg(F.count(F.when(valid, 1)).alias("good"),
                             F.count(F.when(~valid, 1)).alias("rejected"))
-            write_batch(metrics, paths.metrics, batch_id)
+        write_batch(metrics, paths.metrics, batch_id)
 
-    return run_batches(stream, handle, checkpoint, available_now=available_now, name=None)
+    return run_each_once(stream, handle, checkpoint, available_now)
 
 
 def merged_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -216,3 +216,35 @@ def test_text_sink_writes_each_valid_message_as_one_line(spark):
     assert spark.read.text(f"{run}/out").count() == 7
     assert sorted(r.value for r in relay.read_lines(spark, f"{run}/out").collect()) == sorted(
         v.decode() for v in values if v != b"\xff")
+
+
+def test_load_goes_on_after_a_crash(spark, small, monkeypatch):
+    """Ids stay dense and no message is lost or repeated when a batch fails before or after its rows are written."""
+    from eventflow.sources import target
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    _split(read_table(spark, small, "record_messages"), f"{run}/src", 3)
+    registry = read_table(spark, small, "schema_versions")
+    write, crashes = target.write_batch_rows, ["before", "after"]
+
+    def failing(path, load, batch_id, rows):
+        crash = crashes.pop(0) if crashes else None
+        if crash == "before":
+            raise RuntimeError("made-up crash")
+        write(path, load, batch_id, rows)
+        if crash == "after":
+            raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(target, "write_batch_rows", failing)
+
+    def load():
+        return load_topic(spark, f"{run}/src", registry, f"{run}/t", f"{run}/w", f"{run}/ck", replay_safe=True)
+
+    for _ in range(2):
+        with pytest.raises(Exception, match="made-up crash"):
+            load()
+    load()
+    rows = target.read_rows(spark, f"{run}/t").select("id", "src_partition", "src_offset").collect()
+    assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
+    whole = load_topic(spark, f"{small}/record_messages.parquet", registry, f"{run}/t2", f"{run}/w2", f"{run}/ck2")
+    assert {(r.src_partition, r.src_offset) for r in rows} == {(r.src_partition, r.src_offset) for r in whole.collect()}
+    assert len(rows) == whole.count()
