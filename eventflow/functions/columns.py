@@ -31,14 +31,6 @@ def bucket_start(ts, width_seconds: float) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
-def hour_of(ts) -> Column:
-    return bucket_start(ts, 3600)
-
-
-def minute_of(ts) -> Column:
-    return bucket_start(ts, 60)
-
-
 def byte_at(value, pos: int) -> Column:
     """Unsigned byte at 1-based ``pos`` of a binary column, as int (null past the end)."""
     b = F.substring(col_of(value), pos, 1)
@@ -56,10 +48,6 @@ def bytes_as_unsigned(value, pos: int, n: int, little_endian: bool = False) -> C
     return F.conv(h, 16, 10).cast("bigint")
 
 
-def byte_literal(b: int) -> Column:
-    return F.unhex(F.lit(f"{b:02X}"))
-
-
 def int_to_bytes_be(n, width: int = 4) -> Column:
     """Unsigned integer column as ``width`` big-endian bytes."""
     return F.unhex(F.lpad(F.hex(col_of(n).cast("bigint")), 2 * width, "0"))

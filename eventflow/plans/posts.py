@@ -117,13 +117,6 @@ def phrase_match(text: Column, phrase: str) -> Column:
         F.size(F.array_except(F.array(*[F.lit(w) for w in words]), tw)) == 0)
 
 
-def any_phrase(text: Column, phrases: list[str]) -> Column:
-    cond = F.lit(False)
-    for ph in phrases:
-        cond = cond | phrase_match(text, ph)
-    return cond
-
-
 def lang_in(lang: Column, langs: list[str]) -> Column:
     return F.coalesce(lang.isin(list(langs)), F.lit(False)) if langs else F.lit(False)
 
