@@ -110,37 +110,42 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Links may repeat, but are never more than before; the small star that follows removes repeats."""
     sym = _both_ways(edges)
     m = sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    out = sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _undirected(out)
+    return sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    sym = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = sym.groupBy("u").agg(F.min("v").alias("m"))
-    joined = sym.join(m, "u")
-    out = joined.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        joined.select(F.col("u").alias("a"), F.col("m").alias("b")))
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    m = down.groupBy("u").agg(F.min("v").alias("m"))
+    out = down.join(m, "u").select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
     return _undirected(out)
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.count() == y.count() and x.exceptAll(y).limit(1).count() == 0
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number and combined hashes of distinct links, which tell whether a round changed any."""
+    link = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(link), F.sum(F.shiftrightunsigned(link, 32))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """node, component (smallest node of its component), size."""
+def component_stars(edges: DataFrame) -> DataFrame:
+    """node and component (the smallest node of its component) of every linked node but the smallest ones."""
     e = _cp(_undirected(edges))
-    while True:
-        nxt = _cp(_small_star(_cp(_large_star(e))))
-        if _same(nxt, e):
+    before = _fingerprint(e)
+    while before[0]:
+        e = _cp(_small_star(_cp(_large_star(e))))
+        now = _fingerprint(e)
+        if now == before:
             break
-        e = nxt
+        before = now
     # Converged: every component is a star around its smallest node.
-    label = e.select(F.col("b").alias("node"), F.col("a").alias("component")).groupBy("node") \
-        .agg(F.min("component").alias("component"))
-    labelled = (nodes.select("node").distinct().join(label, "node", "left")
+    return e.select(F.col("b").alias("node"), F.col("a").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """node, component (smallest node of its component), size."""
+    labelled = (nodes.select("node").distinct().join(component_stars(edges), "node", "left")
                      .select("node", F.coalesce("component", "node").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("node", "component", "size")
