@@ -114,7 +114,7 @@ def matching_windows(template: Template, words: list[bytes]) -> list[tuple[int,
             low += 1
         if len(inside) >= template.least:
             part = words[hits[low]:last + 1]
-            found.append((len(inside), sum(p in template.pairs for p in zip(part, part[1:])), hits[low], last))
+            found.append((len(inside), len(template.pairs.intersection(zip(part, part[1:]))), hits[low], last))
     return found
 
 

@@ -2,9 +2,10 @@
 
 The markup is cut into blocks.  The first pass judges each block by itself:
 by the element it stands in, its share of link text, its length and its share
-of stop words.  Blocks too short to judge stay open; the second pass gives
-them the label of their nearest decided neighbour, first within their own
-part of the page.
+of stop words.  Blocks that are too short to judge, or long without stop words (a list of results),
+stay open; the second pass gives them the label of their nearest decided neighbour, first within their own
+part of the page.  Where no block has enough stop words, the page is in another language, and
+length and links decide.
 """
 
 from __future__ import annotations
@@ -58,8 +59,11 @@ BLOCKS = PARTS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr
                   "caption", "blockquote", "pre", "address", "figcaption", "summary", "hr", "html", "legend", "option"}
 
 _QUOTED = r"\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)"
+# A quotation mark opens a value only right after the equals sign.
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-                     rf"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|{_QUOTED})*)(?:>|\Z)", re.S)
+                     rf"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:{_QUOTED})?)*)(?:>|\Z)", re.S)
+_HREF = re.compile(r"(?:\A|[\s\"'/])href\s*=", re.I)
+_ANCHOR = re.compile(r"<(/?)a(?=[\s/>])", re.I)
 _NAMED = re.compile(rf"\b(?:class|id|role)\s*=\s*({_QUOTED}|[^\s>]+)", re.I)
 
 
@@ -95,7 +99,8 @@ def page_blocks(html: str) -> list[Block]:
     """The page's blocks with text, in order; white space within a block is one space."""
     blocks: list[Block] = []
     open_parts: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]  # tag, framed, article, number, form
-    block, at, links, parts = Block(False, False, 0), 0, 0, 0
+    block, at, parts = Block(False, False, 0), 0, 0
+    link = closed = False  # within a link, and whether it has an end tag
 
     def finish() -> None:
         block.text = " ".join("".join(block.pieces).split())
@@ -106,7 +111,7 @@ def page_blocks(html: str) -> list[Block]:
         if raw:
             text = unescape(raw) if "&" in raw else raw
             block.pieces.append(text)
-            if links:
+            if link:
                 block.linked += len(text.strip())
 
     while m := _MARKUP.search(html, at):
@@ -121,11 +126,13 @@ def page_blocks(html: str) -> list[Block]:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag == "a":
-            links = 0 if closing else 1
+            link = not closing and bool(_HREF.search(attributes))
+            closed = link and bool((following := _ANCHOR.search(html, at)) and following[1])
         elif tag == "br":
             block.pieces.append(" ")
         elif tag in BLOCKS:
             finish()
+            link = link and closed  # one without an end tag ends with its block
             if tag in PARTS and closing:
                 depth = next((k for k in range(len(open_parts) - 1, 0, -1) if open_parts[k][0] == tag), None)
                 if depth is not None:
@@ -149,22 +156,27 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def judged(block: Block) -> bool | None:
-    """Whether a block is main text; None if it is too short to tell."""
-    if block.framed or block.linked > LINKS * len(block.text):
-        return False
-    if len(block.text) < LONG:
-        return None
-    if block.article:
-        return True
+def _runs(block: Block) -> bool:
+    """Whether a block has the stop words of running text."""
     words = block.text.lower().split()
     return sum(w.strip(".,;:!?") in STOP_LIST for w in words) >= STOP_WORDS * len(words)
 
 
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text; None where it can't be told from the block alone."""
+    labels: list[bool | None] = [False if b.framed or b.linked > LINKS * len(b.text) else None for b in blocks]
+    long = [i for i, b in enumerate(blocks) if labels[i] is None and len(b.text) >= LONG]
+    running = {i for i in long if _runs(blocks[i])}
+    for i in long:
+        if blocks[i].article or i in running or not running:
+            labels[i] = True
+    return labels
+
+
 def main_text(html: str) -> str:
     """The page's main text, one line per block; empty if it has none."""
     blocks = page_blocks(html)
-    labels = [judged(b) for b in blocks]
+    labels = first_pass(blocks)
     decided = [i for i, label in enumerate(labels) if label is not None and not blocks[i].framed]
     by_part: dict[int, list[int]] = {}
     for i in decided:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.common import arrow_batch, map_batches, mix64, spaced_words, stored, utf8
-from eventflow.plans.graphs import connected_components
+from eventflow.plans.graphs import component_stars
 from eventflow.session import ship_package
 
 #: Minwise values in a signature.
@@ -325,11 +325,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return found
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """row_key and component of every linked set."""
-    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-    found = connected_components(ends, links).select(F.col("node").alias("row_key"), "component")
-    return stored(found, "path-components")
+def _components(links: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """row_key and component of every linked set but the first of each component, whose row_key names it.
+
+    ``found`` holds an earlier result, which ``links`` extend.
+    """
+    if found is not None:
+        links = links.unionByName(found.select(F.col("row_key").alias("a"), F.col("component").alias("b")))
+    return component_stars(links).withColumnRenamed("node", "row_key")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -359,20 +362,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # The first tree connects most groups; the others compare only what it left apart.
     first = members.where("tree = 0")
     links = stored(exact_links(first, full, percent), "links")
-    found = _components(sets, links)
+    found = _components(links)
     later = (members.where("tree > 0").drop("component").join(found, "row_key", "left")
                     .withColumn("component", F.coalesce("component", "row_key")))
     apart = later.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     later = later.join(apart.select("node"), "node")
-    links = links.unionByName(stored(exact_links(later, full, percent), "links"))
-    found = _components(sets, links)
+    found = _components(stored(exact_links(later, full, percent), "links"), found)
     # Large nodes were compared with their typical sets only; what is still apart there meets on longer paths.
     large = large.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
     cells = stored(likely_members(unlinked_paths(large, values), sketches, percent / 100), "unlinked-cells")
     full = full.unionByName(full_sets(cells.select("row_key").join(full, "row_key", "left_anti")))
     last = stored(exact_links(cells, full, percent), "links")
     if not last.isEmpty():
-        found = _components(sets, links.unionByName(last))
+        found = _components(last, found)
 
     labels = classes.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
     smallest = labels.groupBy("component").agg(F.min("smallest").alias("component_id"))

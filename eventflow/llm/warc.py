@@ -28,6 +28,8 @@ SHARED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 #: Largest gap that a read skips over, and the most bytes it takes at once.
 GAP, READ = 1 << 16, 1 << 24
+#: About how many archive bytes one task reads.
+TASK_BYTES = 1 << 23
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = ("page_id bigint, url string, payload_digest string, archive string, offset bigint, length bigint")
@@ -149,7 +151,9 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
         if places:
             yield pa.RecordBatch.from_pylist(fetch(files, archive, places), schema)
 
-    return (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # The index is small beside the archives, so its own size says nothing about the work of reading them.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.select("archive", "offset", "length").repartitionByRange(1 + size // TASK_BYTES, "archive", "offset")
                  .sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS))
 
 

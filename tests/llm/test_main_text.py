@@ -1,5 +1,7 @@
 """Main text of small pages that hold every kind of frame."""
 
+import re
+
 from eventflow.llm.main_text import extract_main_text, main_text
 
 # A made-up page.
@@ -48,3 +50,28 @@ def test_state_names_and_a_form_around_the_page_frame_nothing():
     for start in ('<body class="no-sidebar comments-open">', '<body class="sidebar">', '<article class="post has-sidebar comments-open">',
                   '<main id="search">', '<div class="has-sidebar">', "<form action='/'><div>"):
         assert main_text(f"{start}<p>{text}</p><div class='site-footer'>{text}</div>") == text
+
+
+def test_anchors_and_apostrophes_hide_nothing():
+    text = "This is the text of a page, and it is long enough to be judged by the words that it has in it."
+    for start in ('<a id="top"><p>', '<a name=top>', "<p title=it's>", '<p><a href="/">Home<p>', '<p data-x="a>b" title=\'c>d\'>'):
+        assert main_text(f"{start}{text}</p><p>{text}</p>").endswith(f"{text}\n{text}" if "Home" not in start else text)
+
+
+def test_other_languages_and_lists_of_results():
+    # Made-up sentences.
+    swedish = "Hunden sprang genom skogen medan barnen lekte vid sjön, och solen sken hela dagen över byn."
+    chinese = "今天早上我們一起去了河邊的市場買了很多新鮮的水果和蔬菜" * 4
+    menu = "<ul><li><a href='/a'>Start</a></li><li><a href='/b'>Nyheter från hela landet</a></li></ul>"
+    for text in (swedish, chinese):
+        assert main_text(f"{menu}<div><h1>Rubrik</h1><p>{text}</p></div>").split("\n")[-1] == text
+    english = "This is the text of a page, and it is long enough to be judged by the words that it has in it."
+    results = "<ul>" + "<li>Smith 10.31 Jones 10.42 Brown 10.57 Miller 10.60 Davis 10.71 Wilson 10.85 Moore 10.99</li>" * 3 + "</ul>"
+    assert len(main_text(f"<div><p>{english}</p>{results}<p>{english}</p></div>{menu}").split("\n")) == 5
+
+
+def test_rules_find_the_article_without_its_element(spark, data_root):
+    pages = [r.html for r in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").collect() if r.html]
+    for html in pages:
+        bare = re.sub(r"<(/?)(?:article|main)\b[^>]*>", r"<\1div>", html)
+        assert main_text(bare) == main_text(html)
