@@ -262,13 +262,49 @@ def _encode_index(i: int) -> Column:
     return F.unhex(F.lit(f"{(i << 1) & 0xFF:02X}")) if i < 64 else encode_long(F.lit(i))
 
 
+def _let(value: Column, fn) -> Column:
+    """``fn`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), fn), F.lit(0))
+
+
+def encode_real(x: Column, width: int) -> Column:
+    """The IEEE 754 bytes, lowest first, of a float (``width`` 4) or double (8)."""
+    fraction, bias = (23, 127) if width == 4 else (52, 1023)
+    top, unit = 8 * width - 1, 2 ** fraction
+    x = x.cast("double")
+    size = F.abs(x)
+
+    def scaled(e: Column) -> Column:
+        return size * F.pow(F.lit(2.0), -e)
+
+    def exponent(guess: Column) -> Column:  # the logarithm may be off by one next to a power of two
+        return guess + F.when(scaled(guess) >= 2, 1).when((scaled(guess) < 1) & (guess > 1 - bias), -1).otherwise(0)
+
+    guess = F.floor(F.log2(F.greatest(size, F.lit(2.0 ** (1 - bias)))))
+    finite = _let(guess, lambda g: _let(exponent(g), lambda e: (e + (bias - 1)) * F.lit(unit) + (scaled(e) * unit).cast("bigint")))
+    largest = (2 * bias + 1) * unit
+    bits = F.when(F.isnan(x), F.lit(largest + unit // 2)).when(size == float("inf"), F.lit(largest)).otherwise(finite)
+    negative = ~F.isnan(x) & x.cast("string").startswith("-")  # tells -0.0 from 0.0
+    digits = F.lpad(F.hex(F.when(negative, bits.bitwiseOR(F.lit(-2 ** 63 if top == 63 else 2 ** top))).otherwise(bits)), 2 * width, "0")
+    return _let(digits, lambda d: F.unhex(F.concat(*[F.substring(d, 2 * k + 1, 2) for k in reversed(range(width))])))
+
+
+def _encode_block(items: Column, encode) -> Column:
+    """An Avro array or map: one block of the encoded ``items`` and the end mark; null if an item can't be encoded."""
+    def block(parts: Column) -> Column:
+        filled = F.concat(encode_long(F.size(parts), 5), F.unhex(F.array_join(parts, "")), F.unhex(F.lit("00")))
+        return F.when(F.size(parts) == 0, F.unhex(F.lit("00"))).when(F.forall(parts, lambda p: p.isNotNull()), filled)
+
+    return F.when(items.isNotNull(), _let(F.transform(items, lambda item: F.hex(encode(item))), block))
+
+
 def encode_value(t: Any, c: Column) -> Column:
-    """Avro binary of a non-null value ``c`` of (non-union) type ``t``."""
+    """Avro binary of a value ``c`` of (non-union) type ``t``; null if it is null or holds a null that ``t`` doesn't allow."""
     kind = type_name(t)
     if kind == "null":
         return F.lit(b"").cast("binary")
     if kind == "boolean":
-        return F.when(c, F.unhex(F.lit("01"))).otherwise(F.unhex(F.lit("00")))
+        return F.when(c, F.unhex(F.lit("01"))).when(~c, F.unhex(F.lit("00")))
     if kind == "int":
         return encode_long(c.cast("int"), 5)
     if kind == "long":
@@ -283,7 +319,15 @@ def encode_value(t: Any, c: Column) -> Column:
         return encode_long(idx, 5)
     if kind == "fixed":
         return c.cast("binary")
-    raise AvroSchemaError(f"encoding {kind} is not supported")
+    if kind in ("float", "double"):
+        return encode_real(c, 4 if kind == "float" else 8)
+    if kind == "array":
+        return _encode_block(c, lambda item: encode_field(t["items"], item))
+    if kind == "map":
+        return _encode_block(F.map_entries(c), lambda entry: F.concat(
+            encode_value("string", entry["key"]), encode_field(t["values"], entry["value"])))
+    parts = [encode_field(f["type"], c.getField(f["name"])) for f in t["fields"]]
+    return F.when(c.isNotNull(), F.concat(F.lit(b"").cast("binary"), *parts))
 
 
 def encode_field(t: Any, c: Column) -> Column:
@@ -316,7 +360,8 @@ def encode_record(schema: Any, columns: dict[str, Column]) -> tuple[Column, Colu
 
     Fields are taken from ``columns`` by name; a field without a column is
     written with its default.  A null in a field that does not allow null gives
-    body null and error 'null_in_required_field'.
+    body null and error 'null_in_required_field'; so does one within a list, map or nested record,
+    and a symbol that its enum lacks, with error 'value_outside_schema'.
     """
     fields = record_fields(schema)
     if not fields and not (isinstance(schema, dict) and schema.get("type") == "record"):
@@ -341,8 +386,9 @@ def encode_record(schema: Any, columns: dict[str, Column]) -> tuple[Column, Colu
     bad = F.lit(False)
     for c in required:
         bad = bad | c.isNull()
-    error = F.when(bad, F.lit("null_in_required_field"))
-    body = F.when(~bad, F.concat(*parts) if parts else F.lit(b"").cast("binary"))
+    whole = F.concat(*parts) if parts else F.lit(b"").cast("binary")
+    error = F.when(bad, F.lit("null_in_required_field")).when(whole.isNull(), F.lit("value_outside_schema"))
+    body = F.when(~bad, whole)
     return body, error
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import reports
 from eventflow.operators.text import COUNT, TOKEN
 from eventflow.session import new_run_dir
+from eventflow.sources.publish import append_to_topic
 from eventflow.sources.tables import read_table, stream_parquet, stream_table, table_path
 from eventflow.sources.topics import MESSAGE_SCHEMA
 from eventflow.plans import text_jobs
@@ -49,6 +50,15 @@ def token_report_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.totals_per_group(counts, "batch_start")
 
 
+def report_publish_job(spark: SparkSession, tables_dir: str, schema_id: int = 500, topic: str = "token-reports") -> DataFrame:
+    """Publish each interval's token report to a results topic as one record; returns the published values."""
+    out = _token_report_run(spark, tables_dir)
+    tr.report_messages(tr.merged_counts(spark, out), schema_id).write.parquet(f"{out}/published")
+    values = spark.read.parquet(f"{out}/published")
+    append_to_topic(spark, values.withColumn("topic", F.lit(topic)), f"{out}/{topic}", ["batch_start"])
+    return values
+
+
 def batch_preview_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     counts = tr.merged_counts(spark, _token_report_run(spark, tables_dir))
     return reports.head_per_group(counts, "batch_start", n)

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from eventflow.functions import avro
 from eventflow.functions.columns import bucket_start, is_valid_utf8, utf8_text
+from eventflow.functions.framing import frame
 from eventflow.operators import reports, text
 from eventflow.sources.topics import COORDINATES, for_topic
 from eventflow.streaming.once import run_each_once
@@ -81,6 +83,33 @@ def interval_reports(counts: DataFrame, n_top: int = 5) -> dict[str, DataFrame]:
             "totals": reports.totals_per_group(counts, "batch_start")}
 
 
+#: One interval's report as other consumers read it.
+REPORT_SCHEMA = """{"type": "record", "name": "TokenReport", "fields": [
+  {"name": "batch_start", "type": "long"},
+  {"name": "total", "type": "long"},
+  {"name": "faves", "type": {"type": "array", "items": "string"}},
+  {"name": "counts", "type": {"type": "map", "values": {"type": "record", "name": "TokenCount", "fields": [
+    {"name": "num", "type": "long"}, {"name": "share", "type": "float"}]}}}]}"""
+
+
+def report_messages(counts: DataFrame, schema_id: int, n_top: int = 5) -> DataFrame:
+    """batch_start and value: each interval's whole report as one framed record of ``REPORT_SCHEMA``.
+
+    batch_start is in milliseconds in the record; counts are in byte order of their tokens, each with its
+    share of the total.  A record holds all distinct tokens of its interval, so an interval must fit in one message.
+    """
+    num = F.struct(text.TOKEN, text.COUNT)
+    per = (counts.groupBy("batch_start").agg(F.sum(text.COUNT).alias("total"), F.sort_array(F.collect_list(num)).alias("tokens")))
+    share = lambda t: (t[text.COUNT] / F.col("total")).cast("float")
+    entry = lambda t: F.struct(t[text.TOKEN], F.struct(t[text.COUNT].alias("num"), share(t).alias("share")))
+    greatest = F.slice(F.reverse("tokens"), 1, n_top)
+    body, _ = avro.encode_record(avro.parse_schema(REPORT_SCHEMA), {
+        "batch_start": F.unix_millis("batch_start"), "total": F.col("total"),
+        "faves": F.transform(greatest, lambda t: F.upper(t[text.TOKEN])),
+        "counts": F.map_from_entries(F.transform("tokens", entry))})
+    return per.select("batch_start", frame(F.lit(schema_id), body).alias("value"))
+
+
 def whole_topic_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return (merged_counts(spark, out_dir).groupBy(text.TOKEN)
             .agg(F.sum(text.COUNT).cast("bigint").alias(text.COUNT)))
