@@ -1,7 +1,8 @@
 """The relational target: a table folder with a generated id column.
 
 Layout: ``<path>/_table`` holds one line, the table's column list as Spark
-DDL (with NOT NULL where a column may not hold null); ``<path>/data`` holds
+DDL (with NOT NULL where a column may not hold null); when the table gains
+columns, ``_table-2`` and so on hold the longer lists; ``<path>/data`` holds
 the rows as Parquet, appended batch by batch.  Both are written by Spark, so
 the folder may live on any file system the cluster uses.
 
@@ -38,11 +39,47 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_table")
 
 
+def _versions(spark: SparkSession, path: str) -> int:
+    """How many column lists the table has had."""
+    n = 1
+    while path_exists(spark, f"{path.rstrip('/')}/_table-{n + 1}"):
+        n += 1
+    return n
+
+
 def table_schema(spark: SparkSession, path: str) -> T.StructType:
-    ddl = spark.read.text(f"{path.rstrip('/')}/_table").first()["value"]
+    n = _versions(spark, path)
+    ddl = spark.read.text(f"{path.rstrip('/')}/_table{'' if n == 1 else f'-{n}'}").first()["value"]
     return T.StructType.fromDDL(ddl)
 
 
+def add_columns(spark: SparkSession, path: str, fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    """Let the table take rows with ``fields``; returns its columns.
+
+    Each field that the table lacks becomes a nullable column at its end, null in all earlier rows, which
+    aren't rewritten.  A column that isn't among the fields may hold null from now on.
+    A field whose column has another type is an error.
+    """
+    old = table_schema(spark, path)
+    types, given = {f.name.lower(): f.dataType for f in old}, {name.lower() for name, _ in fields}
+    for name, kind in fields:
+        if types.get(name.lower(), kind) != kind:
+            raise ValueError(f"column {name!r} holds {types[name.lower()].simpleString()}, not {kind.simpleString()}")
+    kept = [T.StructField(f.name, f.dataType, f.nullable or f.name != "id" and f.name.lower() not in given) for f in old]
+    new = T.StructType(kept + [T.StructField(name, kind) for name, kind in fields if name.lower() not in types])
+    if _ddl(new) != _ddl(old):
+        lines = spark.createDataFrame([(_ddl(new),)], "ddl string").coalesce(1)
+        write_once(lines, f"{path.rstrip('/')}/_table-{_versions(spark, path) + 1}", "text")
+    return new
+
+
+def store_table(path: str, rows: DataFrame, origin: list[str]) -> None:
+    """Create the table from ``rows`` (id and more); ``origin`` names columns that tell where a row came from."""
+    columns = T.StructType([f for f in rows.schema.fields if f.name not in origin])
+    create_table(rows.sparkSession, path, columns)
+    write_batch_rows(path, "stored", 0, rows)
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create the table when it is missing; never touches an existing one.
 
@@ -70,7 +107,9 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, data):
         return spark.createDataFrame([], schema).withColumn("load", F.lit(None).cast("string")) \
             .withColumn("batch_id", F.lit(None).cast("int"))
-    return spark.read.parquet(data)
+    found = spark.read.parquet(data).schema.fields  # of one file, which may be older than some columns
+    columns = [T.StructField(f.name, f.dataType) for f in schema] + [f for f in found if f.name not in schema.names]
+    return spark.read.schema(T.StructType(columns)).parquet(data)
 
 
 def batch_path(path: str, load: str, batch_id: int) -> str:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from eventflow.operators import reports
 from eventflow.operators.text import COUNT, TOKEN
 from eventflow.session import new_run_dir
+from eventflow.sources import target
 from eventflow.sources.publish import append_to_topic
 from eventflow.sources.tables import read_table, stream_parquet, stream_table, table_path
 from eventflow.sources.topics import MESSAGE_SCHEMA
 from eventflow.plans import text_jobs
 from eventflow.plans.registry import COLOR_RECORD_SCHEMA
 from eventflow.streaming import relay, token_report as tr
-from eventflow.streaming.loads import load_topic
+from eventflow.streaming.loads import SRC, load_topic
 
 
 def _token_report_run(spark: SparkSession, tables_dir: str, runs: int = 1) -> str:
@@ -154,6 +155,18 @@ def topic_to_table_job(spark: SparkSession, tables_dir: str, topic: str = "color
     return rows.drop("src_topic")
 
 
+def evolving_table_load_job(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] = ("colors", "notes")) -> DataFrame:
+    """Load record topics into a stored table that gains a column for every field it lacks; returns the whole table."""
+    out = new_run_dir(spark, "evolving-load")
+    target.store_table(f"{out}/target", read_table(spark, tables_dir, "loaded_colors"), SRC)
+    for topic in topics:
+        load_topic(spark, table_path(tables_dir, "record_messages"), read_table(spark, tables_dir, "schema_versions"),
+                   f"{out}/target", f"{out}/work-{topic}", f"{out}/checkpoint-{topic}", topic, add_fields=True)
+    rows = target.read_rows(spark, f"{out}/target")
+    own = [c for c in rows.columns if c not in ("id", "loaded_at", "load", "batch_id", *SRC)]
+    return rows.select(*own, *SRC)
+
+
 def headerless_load_job(spark: SparkSession, tables_dir: str, topic: str = "avrobare",
                         schema: str = COLOR_RECORD_SCHEMA) -> DataFrame:
     """Load a topic whose values are records without a header, all under one given schema."""
@@ -179,7 +192,6 @@ def relay_roundtrip_job(spark: SparkSession, tables_dir: str, topic: str = "conn
 
 def topic_publish_job(spark: SparkSession, tables_dir: str, partitions: int = 10) -> DataFrame:
     """Publish relay lines into the text topic after each partition's current end."""
-    from eventflow.sources.publish import append_to_topic
     out = new_run_dir(spark, "topic-publish")
     lines = read_table(spark, tables_dir, "relay_lines")
     existing = read_table(spark, tables_dir, "line_messages").where("topic = 'sparktest'")

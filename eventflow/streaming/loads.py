@@ -19,7 +19,8 @@ and writes the same rows.
 
 With ``follow_schema`` the rows have the fields of the topic's newest schema
 instead of the three colour fields: a record that lacks one takes its
-default, and is rejected if there is none.  With ``schema`` values carry no
+default, and is rejected if there is none.  With ``add_fields`` rows keep every field
+of their own schemas, and the table gains the columns that it lacks.  With ``schema`` values carry no
 header, and all are decoded under that schema.
 
 ``existing`` is an optional frame of rows already in the target but stored
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 
 from eventflow.plans import records
 from eventflow.plans.record_jobs import table_create
-from eventflow.plans.registry import collect_registry, given_schema, schema_for_topic
+from eventflow.plans.registry import collect_registry, field_union, given_schema, schema_for_topic
 from eventflow.session import work_dir
 from eventflow.sources import target
 from eventflow.sources.tables import stream_parquet
@@ -62,7 +63,7 @@ def _loaded_ranges(rows: DataFrame) -> DataFrame:
 def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame | None, target_path: str,
                work: str, checkpoint: str, topic: str = "avrofix", framing: str = "standard",
                replay_safe: bool = False, existing: DataFrame | None = None,
-               follow_schema: bool = False, schema: str | None = None) -> DataFrame:
+               follow_schema: bool = False, schema: str | None = None, add_fields: bool = False) -> DataFrame:
     """Run one load; returns the rows this run appended."""
     own = given_schema(schema) if schema else None
     if own:
@@ -72,13 +73,19 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame | None,
         table_create(spark, registry, topic, target_path)
         schemas = collect_registry(registry)
     wanted = schema_for_topic(registry, topic) if follow_schema else None
-    fields = records.schema_columns(wanted) if wanted else records.TARGET_FIELDS
+    fields = records.schema_columns(wanted) if wanted else field_union(schemas) if add_fields else records.TARGET_FIELDS
     first_batch: dict[str, int] = {}
     stream = for_topic(stream_parquet(spark, topic_path, MESSAGE_SCHEMA), topic)
-    # Table columns plus the coordinates of the message each row came from.
-    row_schema = T.StructType(target.table_schema(spark, target_path).fields + [
-        T.StructField("src_topic", T.StringType()), T.StructField("src_partition", T.IntegerType()),
-        T.StructField("src_offset", T.LongType())])
+
+    def row_schema() -> T.StructType:
+        """Table columns plus the coordinates of the message each row came from."""
+        return T.StructType(target.table_schema(spark, target_path).fields + [
+            T.StructField("src_topic", T.StringType()), T.StructField("src_partition", T.IntegerType()),
+            T.StructField("src_offset", T.LongType())])
+
+    def loaded(rows: DataFrame) -> DataFrame:
+        return rows.select("id", *[n for n, _ in fields if n in rows.columns or not add_fields], *SRC)
+
     ids, ranges = f"{target_path.rstrip('/')}_ids", f"{target_path.rstrip('/')}_ranges"
     if read_entry(spark, ranges) is None:  # rows from before there was a record
         rows = target.read_rows(spark, target_path)
@@ -104,8 +111,12 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame | None,
             if read_entry(spark, ids, batch_id) is None:
                 add_entry(_last_id(spark, base + valid.count()), ids, batch_id)
             add_entry(merged_ranges(known, offset_runs(valid)), ranges, batch_id)
+            if add_fields:
+                used = {r["schema_id"] for r in valid.select("schema_id").distinct().collect()}  # as many as the registry has at most
+                if used:
+                    target.add_columns(spark, target_path, field_union({i: schemas[i] for i in used}))
             rows = records.load_rows(valid, base, fields)
-            target.write_batch_rows(target_path, run_id(spark), batch_id, target.columns_named(rows, row_schema))
+            target.write_batch_rows(target_path, run_id(spark), batch_id, target.columns_named(rows, row_schema()))
 
     insert_new = each_once(insert, f"{checkpoint.rstrip('/')}_seen")
 
@@ -115,7 +126,7 @@ def load_topic(spark: SparkSession, topic_path: str, registry: DataFrame | None,
 
     load = run_batches(stream, handle, checkpoint).id
     if "id" not in first_batch:
-        return spark.createDataFrame([], row_schema).select("id", *[n for n, _ in fields], *SRC)
+        return loaded(spark.createDataFrame([], row_schema()))
     appended = target.read_rows(spark, target_path).where(
         (F.col("load") == F.lit(load)) & (F.col("batch_id") >= F.lit(first_batch["id"])))
-    return appended.select("id", *[n for n, _ in fields], *SRC)
+    return loaded(appended)
