@@ -58,19 +58,33 @@ def offset_runs(messages: DataFrame) -> DataFrame:
                   .select("topic", "partition", "first", "last"))
 
 
+def _joined(ranges: DataFrame, within: list[str]) -> DataFrame:
+    """``ranges`` with those made one that touch or overlap and are alike in the columns ``within``."""
+    ordered = Window.partitionBy(*within).orderBy("first", "last")
+    before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first") <= before + 1, 0).otherwise(1)
+    return (ranges.withColumn("_starts", starts).withColumn("_range", F.sum("_starts").over(ordered.rowsBetween(
+                    Window.unboundedPreceding, Window.currentRow)))
+                .groupBy(*within, "_range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_range"))
+
+
 def merged_ranges(*parts: DataFrame | None) -> DataFrame:
-    """All ranges of ``parts``, with those that touch or overlap made one."""
+    """All ranges of ``parts``, with those that touch or overlap made one.
+
+    They are cut at the borders of blocks and joined within each block first.  Only what then reaches
+    a border can go on in the next block, so no task has to hold all ranges of a topic partition.
+    """
     known = [p.select("topic", "partition", "first", "last") for p in parts if p is not None]
     rows = known[0]
     for more in known[1:]:
         rows = rows.unionByName(more)
-    ordered = Window.partitionBy("topic", "partition").orderBy("first", "last")
-    before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(F.col("first") <= before + 1, 0).otherwise(1)
-    return (rows.withColumn("_starts", starts).withColumn("_range", F.sum("_starts").over(ordered.rowsBetween(
-                    Window.unboundedPreceding, Window.currentRow)))
-                .groupBy("topic", "partition", "_range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-                .select("topic", "partition", "first", "last"))
+    start, end = F.shiftleft("_block", BLOCK_BITS), F.shiftleft(F.col("_block") + 1, BLOCK_BITS) - 1
+    blocks = F.explode(F.sequence(F.shiftright("first", BLOCK_BITS), F.shiftright("last", BLOCK_BITS)))
+    pieces = rows.withColumn("_block", blocks).select(
+        "topic", "partition", "_block", F.greatest("first", start).alias("first"), F.least("last", end).alias("last"))
+    inner = (F.col("first") > start) & (F.col("last") < end)
+    return (_joined(_joined(pieces, _BLOCK).withColumn("_block", F.when(inner, F.col("_block"))), _BLOCK)
+            .select("topic", "partition", "first", "last"))
 
 
 def each_once(handle: Callable[[DataFrame, int], None], record: str) -> Callable[[DataFrame, int], None]:

@@ -1,6 +1,7 @@
 """Offset ranges against sets of offsets, over made-up batches with copies, gaps and latecomers."""
 
 import random
+import re
 import tempfile
 from pathlib import Path
 
@@ -52,3 +53,10 @@ def test_a_stream_keeps_one_range_for_a_gapless_partition(spark):
     assert sorted(got) == list(range(150))
     last = max(p.name for p in Path(f"{run}/ck_seen").iterdir() if p.name[0] not in "._")
     assert [tuple(r) for r in spark.read.parquet(f"{run}/ck_seen/{last}").collect()] == [("t", 0, 0, 149)]
+
+
+def test_ranges_of_a_partition_are_merged_in_many_tasks(spark):
+    ranges = spark.createDataFrame([("a", 0, 1, 2)], once.RANGES)
+    plan = merged_ranges(ranges, ranges)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and all("_block" in k for k in keys)
