@@ -11,3 +11,10 @@ def _plan(df):
 def test_parts_grow_with_the_splits_of_the_input(spark):
     few, many = (spread(spark.range(100).repartition(n)).rdd.getNumPartitions() for n in (8, 16))
     assert 8 < few < many
+
+
+def test_each_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("f", 1, '{"id": 1}'), ("f", 2, "no post")], "file string, line_no long, line string")
+    ids = posts.parse_posts(spread(lines)).select("post_id")
+    assert _plan(ids).count("from_json") == 1
+    assert [r.post_id for r in ids.collect()] == [1]
