@@ -220,7 +220,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     shuffled.  Smaller graphs checkpoint the ranks instead, which costs less
     per iteration.  Either way the written table cuts the lineage, and one
     aggregate per iteration yields both the change and the dangling mass for
-    the next iteration.
+    the next iteration.  Ranks are merged with the edges where they lie: small
+    enough to be broadcast, they would pass through the driver in every iteration.
     """
     import itertools
     import uuid
@@ -255,10 +256,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")).collect()[0]["d"] or 0.0
     # Each round shrinks the change by the damping at least, so this ends.
     for i in itertools.count(1):
-        incoming = (links.join(ranks.select(F.col("node").alias("a"), "rank"), "a")
+        incoming = (links.join(ranks.select(F.col("node").alias("a"), "rank").hint("merge"), "a")
                          .groupBy("b").agg(F.sum(F.col("rank") * F.col("share")).alias("inc")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(incoming.withColumnRenamed("b", "node"), "node", "left")
+        new = (ranks.join(incoming.withColumnRenamed("b", "node").hint("merge"), "node", "left")
                     .select("node", "has_out", "rank",
                             (F.lit(base) + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("next")))
         new = keep(new, "node", f"ranks_{i}")
@@ -276,6 +277,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
 
 def mention_rank(posts: DataFrame, co_partition: bool | None = None) -> DataFrame:
-    nodes, edges = mention_graph(posts)
+    # Nodes, edges and their weights all come from these columns; stored, they are parsed once.
+    nodes, edges = mention_graph(_cp(posts.select("post_id", "user_id", "reply_to_id", "mention_ids")))
     return pagerank(nodes, edges, co_partition=co_partition).select(
         F.col("node").alias("user_id"), "rank")

@@ -18,3 +18,13 @@ def test_each_line_is_parsed_once(spark):
     ids = posts.parse_posts(spread(lines)).select("post_id")
     assert _plan(ids).count("from_json") == 1
     assert [r.post_id for r in ids.collect()] == [1]
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    kept, checkpoint = [], graphs._cp
+    monkeypatch.setattr(graphs, "_cp", lambda df: kept.append(df) or checkpoint(df))
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node long")
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "a long, b long, w long")
+    graphs.pagerank(nodes, edges)
+    rounds = [_plan(df) for df in kept if "next" in df.columns]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
