@@ -5,17 +5,21 @@ trigrams of each text (trigrams also cover scripts without spaces); the
 model is multinomial naive Bayes, trained with distributed aggregations.
 Accuracy is measured on a held-out random fifth of the labelled posts; the
 model used for the targets is then fitted on all labelled posts and saved,
-so later captures can be labelled without retraining.
+so later captures can be labelled without retraining.  Counting the terms of a
+text costs far more than learning from the counts, so they are stored once for
+both fits and the accuracy report.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.session import new_run_dir
+
 LABELS = ["en", "de", "es", "fr", "pt", "ja"]
 NUM_FEATURES = 1 << 18
 
@@ -31,32 +35,40 @@ def text_features(text) -> F.Column:
     return F.concat(words, F.array_compact(grams))
 
 
-def _pipeline() -> Pipeline:
-    indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
-    tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(modelType="multinomial", smoothing=0.1)
-    return Pipeline(stages=[indexer, tf, nb])
+def _hashing() -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
 
 
 def labelled_posts(posts: DataFrame) -> DataFrame:
-    return (posts.where(F.col("text").isNotNull() & F.col("lang").isin(LABELS))
-                 .select("post_id", "lang", text_features(F.col("text")).alias("terms")))
+    """post_id, lang and the hashed term counts of every post with a text and a known language."""
+    terms = (posts.where(F.col("text").isNotNull() & F.col("lang").isin(LABELS))
+                  .select("post_id", "lang", text_features(F.col("text")).alias("terms")))
+    return _hashing().transform(terms).drop("terms")
+
+
+def _learn(data: DataFrame) -> PipelineModel:
+    """The model of ``labelled_posts``, with the hashing that new texts need."""
+    indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc").fit(data)
+    nb = NaiveBayes(modelType="multinomial", smoothing=0.1).fit(indexer.transform(data))
+    return PipelineModel(stages=[indexer, _hashing(), nb])
 
 
 def fit(posts: DataFrame) -> PipelineModel:
     """The model learned from all labelled posts."""
-    return _pipeline().fit(labelled_posts(posts))
+    return _learn(labelled_posts(posts))
 
 
 def train(posts: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
     """(model fitted on all labelled posts, held-out accuracy report)."""
-    data = labelled_posts(posts)
-    train_part, test_part = data.randomSplit([0.8, 0.2], seed=seed)
-    held_model = _pipeline().fit(train_part)
-    scored = held_model.transform(test_part)
+    path = new_run_dir(posts.sparkSession, "langid-terms")
+    labelled_posts(posts).write.parquet(path)
+    data = posts.sparkSession.read.parquet(path)
+    held_out = F.pmod(F.xxhash64("post_id", F.lit(seed)), F.lit(5)) == 0
+    indexer, _, nb = _learn(data.where(~held_out)).stages
+    scored = nb.transform(indexer.transform(data.where(held_out)))
     report = scored.agg(F.count(F.lit(1)).alias("held_out"),
                         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    return _pipeline().fit(data), report
+    return _learn(data), report
 
 
 def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:

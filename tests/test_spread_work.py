@@ -28,3 +28,10 @@ def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
     graphs.pagerank(nodes, edges)
     rounds = [_plan(df) for df in kept if "next" in df.columns]
     assert rounds and not any("Broadcast" in plan for plan in rounds)
+
+
+def test_terms_of_a_text_are_counted_once(spark):
+    rows = [(i, lang, text) for i, (lang, text) in enumerate([("en", "the cat sat"), ("de", "die Katze saß")] * 20)]
+    _, report = langid.train(spark.createDataFrame(rows, "post_id long, lang string, text string"))
+    assert "split(" not in _plan(report)
+    assert report.first().accuracy == 1.0
