@@ -211,35 +211,71 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
+def _likely_pairs(table: pa.Table, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the rows of a node that belong to different components and whose sketches agree in ``least`` of their values."""
+    node, component = table["node"].to_numpy(), table["component"].to_numpy()
+    values = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    rows, step = np.arange(len(node)), 0
+    while True:
+        step += 1
+        rows = rows[rows + step < len(node)]
+        rows = rows[node[rows] == node[rows + step]]
+        if not len(rows):
+            break
+        apart = rows[component[rows] != component[rows + step]]
+        for at in range(0, len(apart), 65536):
+            some = apart[at:at + 65536]
+            hit = some[(values[some] == values[some + step]).mean(axis=1) >= least]
+            yield hit, hit + step
+
+
+def _least_agreement(similarity: float) -> float:
+    return similarity - MARGIN * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
+
+
+def _sketched(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``members`` with their sketches, node by node."""
+    return (members.join(sketches, "row_key").select("tree", "node", "row_key", "component", "sketch")
+                   .repartition("node").sortWithinPartitions("node", "row_key"))
+
+
 def likely_members(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Rows of ``members`` whose sketch comes near that of another component's set in the node.
 
     Different values share their lowest byte in 1 of 256 cases, which adds candidates but never loses one.
     """
-    least = similarity - MARGIN * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
+    least = _least_agreement(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
-            node, component = table["node"].to_numpy(), table["component"].to_numpy()
-            values = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            near = np.zeros(len(node), bool)
-            rows, step = np.arange(len(node)), 0
-            while True:
-                step += 1
-                rows = rows[rows + step < len(node)]
-                rows = rows[node[rows] == node[rows + step]]
-                if not len(rows):
-                    break
-                apart = rows[component[rows] != component[rows + step]]
-                for at in range(0, len(apart), 65536):
-                    some = apart[at:at + 65536]
-                    hit = some[(values[some] == values[some + step]).mean(axis=1) >= least]
-                    near[hit] = near[hit + step] = True
+            near = np.zeros(table.num_rows, bool)
+            for a, b in _likely_pairs(table, least):
+                near[a] = near[b] = True
             yield from table.select(["tree", "node", "row_key", "component"]).filter(pa.array(near)).to_batches()
 
-    return (members.join(sketches, "row_key").select("tree", "node", "row_key", "component", "sketch")
-                   .repartition("node").sortWithinPartitions("node")
-                   .mapInArrow(run, "tree int, node bigint, row_key bigint, component bigint"))
+    return _sketched(members, sketches).mapInArrow(run, "tree int, node bigint, row_key bigint, component bigint")
+
+
+def uncompared_members(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """(node, row_key, component) in which each likely pair of ``members`` that did not meet in tree 0 meets once.
+
+    Similar sets share most trees.  Their ids and sketches are small, so repeats are found before full sets are moved.
+    """
+    least = _least_agreement(similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_nodes(batches):
+            tree, node = table["tree"].to_numpy(), table["node"].to_numpy()
+            key, component = table["row_key"].to_numpy(), table["component"].to_numpy()
+            for a, b in _likely_pairs(table, least):
+                yield arrow_batch(tree=tree[a], node=node[a], a=key[a], a_component=component[a], b=key[b], b_component=component[b])
+
+    pairs = _sketched(members, sketches).mapInArrow(
+        run, "tree int, node bigint, a bigint, a_component bigint, b bigint, b_component bigint")
+    once = (pairs.groupBy("a", "a_component", "b", "b_component").agg(F.min("tree").alias("tree"), F.min("node").alias("node"))
+                 .where("tree > 0"))
+    both = F.array(*[F.struct(F.col(x).alias("row_key"), F.col(f"{x}_component").alias("component")) for x in ("a", "b")])
+    return once.select("node", F.inline(both)).distinct()
 
 
 # ------------------------------------------------------------------ exact links
@@ -354,24 +390,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     nodes, large = root_nodes(values)
     members = stored(likely_members(nodes.withColumn("component", F.col("row_key")), sketches, percent / 100), "likely-members")
 
-    def full_sets(keys: DataFrame) -> DataFrame:
-        wanted = sets.join(keys.distinct(), "row_key").select("row_key", "doc_id", "set_id")
-        return stored(_full_sets(docs, wanted, width).groupBy("row_key").agg(F.first("shingles").alias("shingles")), "full-sets")
+    def wanted(keys: DataFrame) -> DataFrame:
+        return sets.join(keys.distinct(), "row_key").select("row_key", "doc_id", "set_id")
+
+    def full_sets(some: DataFrame) -> DataFrame:
+        return stored(_full_sets(docs, some, width).groupBy("row_key").agg(F.first("shingles").alias("shingles")), "full-sets")
 
-    full = full_sets(members.select("row_key"))
-    # The first tree connects most groups; the others compare only what it left apart.
+    full = full_sets(wanted(members.select("row_key")))
+    # The first tree connects most groups; the others compare only what it left apart and did not compare.
     first = members.where("tree = 0")
     links = stored(exact_links(first, full, percent), "links")
     found = _components(links)
-    later = (members.where("tree > 0").drop("component").join(found, "row_key", "left")
+    later = (members.drop("component").join(found, "row_key", "left")
                     .withColumn("component", F.coalesce("component", "row_key")))
     apart = later.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    later = later.join(apart.select("node"), "node")
+    later = uncompared_members(later.join(apart.select("node"), "node"), sketches, percent / 100)
     found = _components(stored(exact_links(later, full, percent), "links"), found)
     # Large nodes were compared with their typical sets only; what is still apart there meets on longer paths.
     large = large.join(found, "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
     cells = stored(likely_members(unlinked_paths(large, values), sketches, percent / 100), "unlinked-cells")
-    full = full.unionByName(full_sets(cells.select("row_key").join(full, "row_key", "left_anti")))
+    # Few sets if any are still missing.  Stored, their number is known, so that no texts are moved for a short list.
+    missing = stored(wanted(cells.select("row_key").join(full, "row_key", "left_anti")), "missing-sets")
+    full = full.unionByName(full_sets(missing))
     last = stored(exact_links(cells, full, percent), "links")
     if not last.isEmpty():
         found = _components(last, found)

@@ -104,3 +104,31 @@ def test_large_groups_without_a_common_original_match_brute_force(spark):
     docs = list(enumerate(docs))
     rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(docs, 5, 80)
+
+
+def test_a_likely_pair_is_compared_in_one_node_only(spark):
+    """Sets 1 and 2 met in tree 0, 3 and 4 meet in three later trees, 5 and 6 are connected already; all made up."""
+    members = spark.createDataFrame(
+        [(t, 10 + t, k, k) for t in (0, 2) for k in (1, 2)] + [(t, 20 + t, k, k) for t in (1, 2, 3) for k in (3, 4)]
+        + [(1, 30, k, 5) for k in (5, 6)], "tree int, node long, row_key long, component long")
+    sketches = spark.createDataFrame([(k, bytearray([(k + 1) // 2] * 64)) for k in range(1, 7)], "row_key long, sketch binary")
+    found = near_duplicates.uncompared_members(members, sketches, 0.8).collect()
+    assert sorted((r.row_key, r.component) for r in found) == [(3, 3), (4, 4)]
+    assert len({r.node for r in found}) == 1
+
+
+def test_texts_stay_in_place_when_no_set_is_missing(spark, monkeypatch):
+    plans, store = [], near_duplicates.stored
+
+    def kept(df, name):
+        if name == "full-sets":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", kept)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = [(1, text), (1, text), (1, "another text with the same id"), (None, text), (2, text + " end"), (3, None), (None, "no id here")]
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), width=4).collect()
+    assert len(plans) == 2 and "SortMergeJoin" not in plans[1]
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [
+        (0, 0, False), (0, 1, False), (1, 1, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
