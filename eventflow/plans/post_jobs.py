post_phrase_hourly: move only the texts that match a phrase

Symptom: on 0.04 GB of post lines the job wrote and read 154 MB of shuffle.
Evidence: 76 MB of it brought the copies of each post together with all their columns and texts, though few texts match a tracked phrase in a tracked language.
Fix: texts are matched before copies are brought together. Copies without a match stay in as rows without text, since the first copy of a post still decides, and only the columns that the job uses are moved.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 524 s, shuffle 1.61 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 1893 -> 1882 s, shuffle 9.75 -> 6.56 GB, spill 0.22 -> 0.19 GB, read 2.41 -> 2.41 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 492 -> 532 s, shuffle 1.61 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.parse_posts(_lines(spark, tables_dir))
 
 
-def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.dedupe_posts(parsed(spark, tables_dir))
+def deduped(spark: SparkSession, tables_dir: str,
+            needed: Callable[[DataFrame], DataFrame] = lambda p: p) -> DataFrame:
+    """One row per post id; ``needed`` picks what a job uses of the parsed posts before copies are brought together."""
+    return posts.dedupe_posts(needed(parsed(spark, tables_dir)))
 
 
 def post_parse_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +61,11 @@ def filter_language_job(spark: SparkSession, tables_dir: str,
 
 
 def post_phrase_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.phrase_hourly(deduped(spark, tables_dir), DEFAULT_PHRASES, DEFAULT_LANGS)
+    def needed(p: DataFrame) -> DataFrame:
+        return posts.matching_texts(p, DEFAULT_PHRASES, DEFAULT_LANGS).select(
+            "file", "line_no", "post_id", "created_at", "lang", "text")
+
+    return posts.phrase_hourly(deduped(spark, tables_dir, needed), DEFAULT_PHRASES, DEFAULT_LANGS)
 
 
 def post_hashtag_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:

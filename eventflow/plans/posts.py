@@ -86,18 +86,21 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     return posts_of(classify(lines))
 
 
+DEDUPED_COLUMNS = ["post_id", "created_at", "user_id", "lang", "text", "reply_to_id", "hashtags", "mention_ids"]
+
+
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id; the copy with the smallest (file, line_no) wins.
 
     A hash aggregate keyed on post_id (many distinct keys, so no hot group);
-    ``min_by`` keeps the winning row as one struct.
+    ``min_by`` keeps the winning row as one struct.  All columns of ``posts`` are
+    moved, so jobs that need few of them pass only those with file and line_no.
     """
     rest = [c for c in posts.columns if c not in ("post_id",)]
     best = F.min_by(F.struct(*rest), F.struct("file", "line_no"))
     return (posts.groupBy("post_id").agg(best.alias("w"))
                  .select("post_id", *[F.col("w." + c).alias(c) for c in rest])
-                 .select("post_id", "created_at", "user_id", "lang", "text", "reply_to_id",
-                         "hashtags", "mention_ids"))
+                 .select(*[c for c in DEDUPED_COLUMNS if c in posts.columns]))
 
 
 def text_words(text: Column) -> Column:
@@ -163,6 +166,14 @@ def capture(lines: DataFrame, phrases: list[str], langs: list[str]) -> tuple[Dat
     return kept_of(captured), rejects_of(captured)
 
 
+def matching_texts(posts: DataFrame, phrases: list[str], langs: list[str]) -> DataFrame:
+    """``posts`` without the texts that match no phrase or are in other languages; their rows stay."""
+    matches = F.lit(False)
+    for ph in phrases:
+        matches = matches | phrase_match(F.col("text"), ph)
+    return posts.withColumn("text", F.when(lang_in(F.col("lang"), langs) & matches, F.col("text")))
+
+
 def phrase_hourly(posts: DataFrame, phrases: list[str], langs: list[str]) -> DataFrame:
     """Per hour and phrase: distinct posts matching it in a listed language."""
     base = (posts.where(F.col("created_at").isNotNull() & F.col("text").isNotNull())

@@ -235,3 +235,21 @@ def test_accounts_mentioned_without_an_author_are_ranked(spark):
     nodes, edges = graphs.mention_graph(posts)
     assert {r.node for r in nodes.collect()} == {10, 20, 30}
     assert [(r.a, r.b, r.w) for r in edges.collect()] == [(10, 20, 1)]
+
+
+def _job_over(spark, monkeypatch, job, items):
+    """Rows of ``job`` over made-up lines, and the parsed posts it brings together by id."""
+    moved, dedupe = [], posts.dedupe_posts
+    monkeypatch.setattr(post_jobs, "_lines", lambda *_: _lines(spark, items))
+    monkeypatch.setattr(posts, "dedupe_posts", lambda p: moved.append(p) or dedupe(p))
+    return job(spark, "").collect(), moved[0]
+
+
+def test_only_matching_texts_are_moved_for_hourly_phrases(spark, monkeypatch):
+    items = [_post(1, "data science"), _post(1, "another text"), _post(2, "another text"), _post(2, "data science"),
+             _post(3, "science of data", "de"), _post(4, "data science", created_at=None), _post(5, None), _post(6, "Science, data", None),
+             _post(7, "big DATA science"), _post(7, "big DATA science"), "", '{"text": "data science"}']
+    rows, moved = _job_over(spark, monkeypatch, post_jobs.post_phrase_hourly_job, items)
+    # Of post 2 the first copy counts, which doesn't match.
+    assert [(r.hour, r.phrase, r.posts) for r in rows] == [(dt.datetime(2026, 11, 2), "data science", 2)]
+    assert sorted(r.line_no for r in moved.where("text IS NOT NULL").collect()) == [1, 4, 6, 9, 10]
