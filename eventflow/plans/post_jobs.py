post_author_sessions: sum up posts by short spans instead of joining them three times

Symptom: on 0.04 GB of post lines the job wrote 183 MB of shuffle and read 267 MB.
Evidence: copies of each post were brought together with their texts (76 MB), which sessions don't need, and the result was read four times, for three joins and six windows.
Fix: posts no further apart than the session gap always share a session, so they are summed up by spans of that length in one aggregate. One window per author orders only these sums. Texts are left out before copies are brought together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 543 -> 462 s, shuffle 1.91 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 226 -> 126 MB; at 6 GB of input CPU 2054 -> 1575 s, shuffle 11.65 -> 6.70 GB, spill 0.23 -> 0.19 GB, read 2.41 -> 2.41 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 576 -> 486 s, shuffle 1.91 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 226 -> 126 MB.

@@ -81,7 +81,10 @@ def post_author_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_author_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: float = 1800.0) -> DataFrame:
-    return posts.author_sessions(deduped(spark, tables_dir), gap_seconds)
+    def needed(p: DataFrame) -> DataFrame:
+        return p.select("file", "line_no", "post_id", "created_at", "user_id")
+
+    return posts.author_sessions(deduped(spark, tables_dir, needed), gap_seconds)
 
 
 def approx_distinct_authors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

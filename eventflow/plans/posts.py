@@ -242,40 +242,24 @@ def author_activity(posts: DataFrame) -> DataFrame:
                        (F.col("posts") / F.col("_all")).alias("share")))
 
 
-SESSION_BLOCK_SECONDS = 3600
-
-
 def author_sessions(posts: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
     """Activity sessions per author, split where the gap exceeds ``gap_seconds``.
 
-    Ordering one author's posts in a single window would send a very busy
-    account to one task, so posts are windowed per (author, hour block); the
-    previous post before each block comes from a small per-block summary,
-    and a block that opens without a new session inherits the last session
-    start of the blocks before it.
+    An author's posts within a span as long as the gap always share a session,
+    so each span is summed up first.  Only these sums are put in order, so a
+    very busy account is no more work for one task than a steady one.
     """
     gap = int(gap_seconds * 1_000_000)
-    block = int(SESSION_BLOCK_SECONDS * 1_000_000)
-    p = (posts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-              .select("user_id", "post_id", F.unix_micros("created_at").alias("t"))
-              .withColumn("block", F.floor(F.col("t") / F.lit(block))))
-    key = ["user_id", "block"]
-    blocks = p.groupBy(*key).agg(F.min("t").alias("bmin"), F.max("t").alias("bmax"))
-    wb = Window.partitionBy("user_id").orderBy("block")
-    blocks = blocks.withColumn("prev_max", F.lag("bmax").over(wb))
-    w = Window.partitionBy(*key).orderBy("t")
-    prev = F.coalesce(F.lag("t").over(w), F.col("prev_max"))
-    flagged = (p.join(blocks.select(*key, "prev_max"), key)
-                .withColumn("starts", prev.isNull() | (F.col("t") - prev > F.lit(gap))))
-    upto = Window.partitionBy(*key).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn(
-        "s_local", F.max(F.when(F.col("starts"), F.col("t"))).over(upto))
-    carry = (local.groupBy(*key).agg(F.max(F.when(F.col("starts"), F.col("t"))).alias("last_start")))
-    wc = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = carry.withColumn("s_before", F.max("last_start").over(wc)).drop("last_start")
-    sessions = (local.join(carry, key)
-                     .withColumn("s", F.coalesce("s_local", "s_before")))
-    return (sessions.groupBy("user_id", "s")
-                    .agg(F.max("t").alias("e"), F.count(F.lit(1)).alias("posts"))
-                    .select("user_id", F.timestamp_micros("s").alias("session_start"),
-                            F.timestamp_micros("e").alias("session_end"), "posts"))
+    t = F.col("t")
+    spans = (posts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+                  .select("user_id", F.unix_micros("created_at").alias("t"))
+                  .groupBy("user_id", (t - F.pmod(t, F.lit(max(gap, 1)))).alias("span"))
+                  .agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("posts")))
+    w = Window.partitionBy("user_id").orderBy("span")
+    before = F.lag("last").over(w)
+    opens = before.isNull() | (F.col("first") - before > F.lit(gap))
+    start = F.max(F.when(F.col("opens"), F.col("first"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (spans.withColumn("opens", opens).withColumn("s", start)
+                 .groupBy("user_id", "s").agg(F.max("last").alias("e"), F.sum("posts").alias("posts"))
+                 .select("user_id", F.timestamp_micros("s").alias("session_start"),
+                         F.timestamp_micros("e").alias("session_end"), "posts"))

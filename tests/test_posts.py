@@ -253,3 +253,25 @@ def test_only_matching_texts_are_moved_for_hourly_phrases(spark, monkeypatch):
     # Of post 2 the first copy counts, which doesn't match.
     assert [(r.hour, r.phrase, r.posts) for r in rows] == [(dt.datetime(2026, 11, 2), "data science", 2)]
     assert sorted(r.line_no for r in moved.where("text IS NOT NULL").collect()) == [1, 4, 6, 9, 10]
+
+
+def test_sessions_need_no_texts_and_no_join(spark, monkeypatch):
+    def at(i, minute, second, user=1):
+        return _post(i, "x", created_at=f"Mon Nov 02 {minute // 60:02}:{minute % 60:02}:{second:02} +0000 2026", user={"id": user})
+
+    items = [at(1, 0, 0), at(2, 30, 0), at(3, 60, 1), at(3, 200, 0), at(4, 60, 1), at(5, 89, 59), at(6, 119, 59), at(7, 150, 0),
+             at(8, 5, 0, None), _post(9, "x", created_at=None), at(10, 5, 0, 2)]
+    rows, moved = _job_over(spark, monkeypatch, post_jobs.post_author_sessions_job, items)
+    assert "text" not in moved.columns
+    found = sorted((r.user_id, r.session_start.strftime("%H:%M:%S"), r.session_end.strftime("%H:%M:%S"), r.posts) for r in rows)
+    assert found == [(1, "00:00:00", "00:30:00", 2), (1, "01:00:01", "01:59:59", 4), (1, "02:30:00", "02:30:00", 1),
+                     (2, "00:05:00", "00:05:00", 1)]
+    plan = posts.author_sessions(posts.dedupe_posts(moved))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize("gap, sessions", [(0, 3), (0.5, 2), (7200, 1)])
+def test_sessions_of_other_gaps(spark, gap, sessions):
+    rows = spark.sql("SELECT 1L AS user_id, id AS post_id, timestamp_micros(x) AS created_at FROM VALUES "
+                     "(1L, -1L), (2L, -1L), (3L, 499999L), (4L, 5000000L) AS t(id, x)")
+    assert posts.author_sessions(rows, gap).count() == sessions
