dedupe_posts: carry only the columns it returns (post_phrase_hourly and others)

Symptom: on 0.04 GB of post lines, post_phrase_hourly still wrote 26 MB of shuffle to bring the copies of each post together.
Evidence: the row kept for each post held its file and line number a second time, and in most jobs also the screen name and retweet id, which are dropped right after.
Fix: only columns that are returned are kept with each post.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 524 s, shuffle 1.61 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 1893 -> 1882 s, shuffle 9.75 -> 6.56 GB, spill 0.22 -> 0.19 GB, read 2.41 -> 2.41 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 492 -> 532 s, shuffle 1.61 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -86,21 +86,19 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     return posts_of(classify(lines))
 
 
-DEDUPED_COLUMNS = ["post_id", "created_at", "user_id", "lang", "text", "reply_to_id", "hashtags", "mention_ids"]
+DEDUPED_COLUMNS = ["created_at", "user_id", "lang", "text", "reply_to_id", "hashtags", "mention_ids"]
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id; the copy with the smallest (file, line_no) wins.
 
     A hash aggregate keyed on post_id (many distinct keys, so no hot group);
-    ``min_by`` keeps the winning row as one struct.  All columns of ``posts`` are
-    moved, so jobs that need few of them pass only those with file and line_no.
+    ``min_by`` keeps the winning row as one struct.  Jobs that need few of the
+    columns leave out the others beforehand, so they aren't moved.
     """
-    rest = [c for c in posts.columns if c not in ("post_id",)]
+    rest = [c for c in DEDUPED_COLUMNS if c in posts.columns]
     best = F.min_by(F.struct(*rest), F.struct("file", "line_no"))
-    return (posts.groupBy("post_id").agg(best.alias("w"))
-                 .select("post_id", *[F.col("w." + c).alias(c) for c in rest])
-                 .select(*[c for c in DEDUPED_COLUMNS if c in posts.columns]))
+    return posts.groupBy("post_id").agg(best.alias("w")).select("post_id", *[F.col("w." + c).alias(c) for c in rest])
 
 
 def text_words(text: Column) -> Column:

@@ -53,6 +53,13 @@ def test_dedupe_keeps_smallest_line(spark):
     assert len(out) == 1 and out[0]["text"] == "first"
 
 
+def test_dedupe_moves_only_what_it_returns(spark):
+    out = posts.dedupe_posts(posts.parse_posts(_lines(spark, [_post(1, "x")])))
+    assert out.columns == ["post_id", "created_at", "user_id", "lang", "text", "reply_to_id", "hashtags", "mention_ids"]
+    moved = next(x for x in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "min_by" in x)
+    assert "mention_ids" in moved and "screen_name" not in moved and "retweet_of" not in moved
+
+
 @pytest.fixture(scope="module")
 def deduped(spark, small):
     return post_jobs.deduped(spark, small).persist()
